@@ -15,4 +15,4 @@ def parse_update_date(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> C
     Impossible dates such as ``2/30/2024``, other text and NULL give NULL.
     """
     trimmed = F.trim(col)
-    return F.coalesce(*[F.try_to_date(trimmed, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(trimmed, fmt) for fmt in formats])

@@ -156,7 +156,7 @@ def clean_filled(df: DataFrame) -> DataFrame:
 def clean_guarded(df: DataFrame) -> DataFrame:
     """The guarded profile: trimmed, ISO dates as dates, negatives removed, placeholders filled."""
     t = trim_strings(df)
-    t = _replace(t, {"last_updated_on": F.try_to_date(F.col("last_updated_on"), F.lit("yyyy-MM-dd"))})
+    t = _replace(t, {"last_updated_on": F.try_to_date(F.col("last_updated_on"), "yyyy-MM-dd")})
     t = null_negatives(t, MEASURES)
     t = fill_placeholders(t, PLACEHOLDERS)
     return drop_exact_duplicates(t)

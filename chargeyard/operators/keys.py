@@ -84,12 +84,6 @@ def stored_max(df: DataFrame | None, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def _sort_key(c: str | Column, ascending: bool = True, nulls_last: bool = True) -> list[Column]:
-    col = F.col(c) if isinstance(c, str) else c
-    flag = col.isNull() if nulls_last else col.isNotNull()
-    return [flag, col if ascending else F.lit(None)]
-
-
 def keep_first(
     df: DataFrame,
     keys: Sequence[str],
@@ -151,17 +145,17 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> D
 def resolve_keys(
     df: DataFrame,
     dim: DataFrame,
-    on: Sequence[str] | dict,
+    on: Sequence,
     id_col: str,
     how: str = "left",
 ) -> DataFrame:
     """Add ``id_col`` from ``dim`` matched null-safely on the natural key.
 
-    ``on`` lists key columns present in both, or maps a column (or
-    expression) of ``df`` to a column of ``dim``.  ``how='inner'`` drops
+    ``on`` lists key columns present in both, or ``(df column or
+    expression, dim column)`` pairs.  ``how='inner'`` drops
     rows that find no member; ``'left'`` keeps them with a NULL id.
     """
-    pairs = list(on.items()) if isinstance(on, dict) else [(k, k) for k in on]
+    pairs = [(k, k) if isinstance(k, str) else tuple(k) for k in on]
     d = dim.select(F.col(id_col).alias(f"_d_{id_col}"), *[F.col(dc).alias(f"_d_{i}") for i, (_, dc) in enumerate(pairs)])
     cond = None
     for i, (lc, _) in enumerate(pairs):

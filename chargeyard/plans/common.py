@@ -66,3 +66,14 @@ def store_by_hospital(spark: SparkSession, df: DataFrame, name: str, schema: T.S
     write_by_source(df, path, key="hospital_name")
     return read_by_source(spark, path, schema).select(*[f.name for f in schema.fields])
 
+
+
+def materialized_stage(spark: SparkSession, t: ChargeTables, name: str = "stage") -> DataFrame:
+    """Stage rows with their file's arrival time, written once and read back.
+
+    Loads run several small actions (id maxima, numbering, appends); reading
+    the stored stage keeps each of them from recomputing the raw pipeline.
+    """
+    path = new_run_dir(spark, name)
+    with_received_at(stage_rows(t), t).write.parquet(path)
+    return spark.read.parquet(path)

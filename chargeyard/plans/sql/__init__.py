@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns, one file per query.
+
+Each file reads the landing tables as views named after them.  Tests run
+the SQL with DuckDB and compare the result with the Spark job's.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every ``<name>.sql`` beside this module."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -75,3 +75,16 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     join is left to the planner, which shuffles both sides.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def list_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
+    """Sorted numbers of the ``v=<n>`` sub-folders of ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    fs, hadoop_path = _hadoop_path(spark, path)
+    out = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            out.append(int(name[len(prefix):]))
+    return sorted(out)

@@ -36,6 +36,7 @@ def rewrite_table(
     dst: str,
     transform: Callable[[DataFrame], DataFrame],
     fmt: str = "parquet",
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Backfill a stored table: read ``src``, apply ``transform``, write ``dst``.
 
@@ -45,7 +46,10 @@ def rewrite_table(
     """
     if same_path(spark, src, dst):
         raise ValueError(f"refusing to rewrite {src} in place; write to a different path")
-    out = transform(spark.read.format(fmt).load(src))
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    out = transform(reader.load(src))
     out.write.mode("errorifexists").format(fmt).save(dst)
     return spark.read.format(fmt).load(dst)
 
