@@ -25,9 +25,20 @@ def file_identity(source_files: DataFrame) -> DataFrame:
     return source_files.select("file_path", *FILE_IDENTITY)
 
 
-def stamp_source(rows: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Add the file's hospital identity; rows of unknown files are dropped."""
-    return rows.join(file_identity(source_files), "file_path", "inner")
+def stamp_source(rows: DataFrame, source_files: DataFrame, identity: DataFrame | None = None) -> DataFrame:
+    """Add the file's hospital identity; rows of unknown files are dropped.
+
+    ``identity`` (one row per file, keyed by ``file_path``) replaces the
+    identity published in ``source_files``, for example one cleaned once per
+    file instead of once per row.
+    """
+    ident = file_identity(source_files) if identity is None else identity
+    return rows.join(ident, "file_path", "inner")
+
+
+def _target(identity: DataFrame | None) -> list[str]:
+    extra = [] if identity is None else [c for c in identity.columns if c not in SILVER]
+    return [*SILVER, *extra]
 
 
 def conform(df: DataFrame, columns: Sequence[str] = SILVER, defaults: dict | None = None) -> DataFrame:
@@ -70,15 +81,19 @@ _TEXT_PRICE = [
 ]
 
 
-def adapt_tall(rows: DataFrame, source_files: DataFrame, slots: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
+def adapt_tall(
+    rows: DataFrame, source_files: DataFrame, slots: Sequence[int] = (1, 2, 3, 4), identity: DataFrame | None = None
+) -> DataFrame:
     """Tall records -> canonical rows, all text, CPT rows only."""
     picked = select_code(rows, "CPT", slots).select(
         "file_path", "description", "cpt_code", "setting", "payer_name", "plan_name", *_TEXT_PRICE
     )
-    return conform(stamp_source(picked, source_files))
+    return conform(stamp_source(picked, source_files, identity), _target(identity))
 
 
-def adapt_typed(rows: DataFrame, source_files: DataFrame, slots: Sequence[int] = (1, 2, 3)) -> DataFrame:
+def adapt_typed(
+    rows: DataFrame, source_files: DataFrame, slots: Sequence[int] = (1, 2, 3), identity: DataFrame | None = None
+) -> DataFrame:
     """Typed records -> canonical rows; measures read with their declared double type."""
     picked = select_code(rows, "CPT", slots).select(
         "file_path",
@@ -89,10 +104,10 @@ def adapt_typed(rows: DataFrame, source_files: DataFrame, slots: Sequence[int] =
         "plan_name",
         *[parse_decimal(F.col(c)).alias(c) if c in MEASURES else F.col(c) for c in _TEXT_PRICE],
     )
-    return conform(stamp_source(picked, source_files))
+    return conform(stamp_source(picked, source_files, identity), _target(identity))
 
 
-def adapt_wide(wide_rows: DataFrame, source_files: DataFrame) -> DataFrame:
+def adapt_wide(wide_rows: DataFrame, source_files: DataFrame, identity: DataFrame | None = None) -> DataFrame:
     """Wide records -> canonical rows, one per record and payer-plan group, all text."""
     groups = reshape.wide_groups(wide_rows, source_files)
     picked = select_code(groups, "CPT", (1, 2)).select(
@@ -112,7 +127,7 @@ def adapt_wide(wide_rows: DataFrame, source_files: DataFrame) -> DataFrame:
         "standard_charge_min",
         "standard_charge_max",
     )
-    return conform(stamp_source(picked, source_files))
+    return conform(stamp_source(picked, source_files, identity), _target(identity))
 
 
 def adapt_wide_single_plan(
@@ -140,7 +155,9 @@ def adapt_wide_single_plan(
     return conform(stamp_source(picked, source_files))
 
 
-def adapt_labelled(rows: DataFrame, source_files: DataFrame, code_type: str = "CPT") -> DataFrame:
+def adapt_labelled(
+    rows: DataFrame, source_files: DataFrame, code_type: str = "CPT", identity: DataFrame | None = None
+) -> DataFrame:
     """Labelled records -> canonical rows.
 
     The publisher's methodology describes how the rate is computed, so it
@@ -164,12 +181,25 @@ def adapt_labelled(rows: DataFrame, source_files: DataFrame, code_type: str = "C
         F.col("min_charge").alias("standard_charge_min"),
         F.col("max_charge").alias("standard_charge_max"),
     )
-    return conform(stamp_source(picked, source_files))
+    return conform(stamp_source(picked, source_files, identity), _target(identity))
+
+
+def document_identity(docs: DataFrame) -> DataFrame:
+    """``file_path`` with the hospital identity a document states (first address as location)."""
+    return docs.select(
+        "file_path",
+        "hospital_name",
+        documents.first_address(F.col("hospital_address")).alias("hospital_location"),
+        "last_updated_on",
+    )
 
 
-def adapt_documents(docs: DataFrame) -> DataFrame:
-    """Nested documents -> canonical rows (identity from the document itself)."""
-    return conform(documents.cpt_charge_rows(docs))
+def adapt_documents(docs: DataFrame, identity: DataFrame | None = None) -> DataFrame:
+    """Nested documents -> canonical rows (identity from the document itself, or ``identity``)."""
+    rows = documents.cpt_charge_rows(docs)
+    if identity is not None:
+        rows = rows.drop(*FILE_IDENTITY).join(identity, "file_path", "inner")
+    return conform(rows, _target(identity))
 
 
 def type_measures(df: DataFrame) -> DataFrame:

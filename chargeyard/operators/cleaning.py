@@ -162,6 +162,31 @@ def clean_guarded(df: DataFrame) -> DataFrame:
     return drop_exact_duplicates(t)
 
 
+IDENTITY = ("hospital_name", "hospital_location", "last_updated_on")
+
+
+def clean_identity(identity: DataFrame) -> DataFrame:
+    """The current profile applied to per-file hospital identity.
+
+    ``identity`` has one row per file: ``file_path`` (kept as is, it is the
+    join key) and the hospital name, location and update date.  Cleaning
+    these once per file instead of once per charge row keeps the regular
+    expressions and date parsing off the large table.
+    """
+    t = _replace(identity, {c: F.trim(F.col(c)) for c in IDENTITY})
+    t = title_case_columns(t, ["hospital_name"])
+    t = normalize_date(t, "last_updated_on", as_text=True)
+    return split_address(t, "hospital_location")
+
+
+def clean_current_rows(df: DataFrame) -> DataFrame:
+    """The current profile for rows whose identity columns were cleaned by :func:`clean_identity`."""
+    done = set(IDENTITY) | {"hospital_street", "hospital_city", "hospital_state", "hospital_zip"}
+    t = _replace(df, {c: F.trim(F.col(c)) for c in _string_cols(df) if c not in done})
+    t = standardize_payers(t, "payer_name", title=True)
+    return drop_exact_duplicates(t)
+
+
 PROFILES = {"current": clean_current, "filled": clean_filled, "guarded": clean_guarded}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from chargeyard.operators import adapters, cleaning
 from chargeyard.runtime import new_run_dir
-from chargeyard.schemas import ADDRESS_PARTS, silver_schema
+from chargeyard.schemas import ADDRESS_PARTS, SILVER, silver_schema
 from chargeyard.sinks import read_by_source, write_by_source
 from chargeyard.sources import ChargeTables
 
@@ -22,14 +22,18 @@ def tables(spark: SparkSession, root: str) -> ChargeTables:
     return ChargeTables(spark, root)
 
 
-def silver_rows(t: ChargeTables) -> DataFrame:
-    """Canonical CPT rows of all five layouts, measures typed as doubles, repeats kept."""
+def silver_rows(t: ChargeTables, file_identity=None, document_identity=None) -> DataFrame:
+    """Canonical CPT rows of all five layouts, measures typed as doubles, repeats kept.
+
+    ``file_identity`` and ``document_identity`` optionally replace the
+    published hospital identity of files and documents (one row per file).
+    """
     parts = [
-        adapters.adapt_tall(t.tall_rows, t.source_files),
-        adapters.adapt_typed(t.typed_rows, t.source_files),
-        adapters.adapt_wide(t.wide_rows, t.source_files),
-        adapters.adapt_labelled(t.labelled_rows, t.source_files),
-        adapters.adapt_documents(t.documents),
+        adapters.adapt_tall(t.tall_rows, t.source_files, identity=file_identity),
+        adapters.adapt_typed(t.typed_rows, t.source_files, identity=file_identity),
+        adapters.adapt_wide(t.wide_rows, t.source_files, identity=file_identity),
+        adapters.adapt_labelled(t.labelled_rows, t.source_files, identity=file_identity),
+        adapters.adapt_documents(t.documents, identity=document_identity),
     ]
     out = None
     for p in parts:
@@ -39,8 +43,16 @@ def silver_rows(t: ChargeTables) -> DataFrame:
 
 
 def stage_rows(t: ChargeTables) -> DataFrame:
-    """Silver rows cleaned with the current profile."""
-    return cleaning.clean_current(silver_rows(t))
+    """Silver rows cleaned with the current profile.
+
+    The hospital identity (name, address, update date) is cleaned once per
+    file on the per-file tables and stamped onto the rows; the rest of the
+    profile runs on the rows.  The result equals ``clean_current`` applied
+    to the silver rows.
+    """
+    file_ident = cleaning.clean_identity(adapters.file_identity(t.source_files))
+    doc_ident = cleaning.clean_identity(adapters.document_identity(t.documents))
+    return cleaning.clean_current_rows(silver_rows(t, file_ident, doc_ident)).select(*STAGE_COLUMNS)
 
 
 def with_received_at(df: DataFrame, t: ChargeTables) -> DataFrame:
@@ -55,6 +67,7 @@ def split_batches(df_with_arrival: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df_with_arrival.filter(early), df_with_arrival.filter(~early)
 
 
+STAGE_COLUMNS = [*SILVER, *ADDRESS_PARTS]
 STAGE_SCHEMA = T.StructType(
     list(silver_schema().fields) + [T.StructField(c, T.StringType()) for c in ADDRESS_PARTS]
 )
