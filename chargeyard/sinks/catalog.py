@@ -32,7 +32,7 @@ def publish_tables(
         qualified = f"{_IDENT.format(db)}.{_IDENT.format(name)}"
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        if not spark.catalog.tableExists(name, db):
+        if not spark.catalog.tableExists(f"{db}.{name}"):
             if isinstance(source, str):
                 spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{source}'")
             elif location is not None:
