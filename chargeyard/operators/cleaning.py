@@ -124,9 +124,23 @@ def stamp_ingestion(df: DataFrame, at: datetime, col: str = "ingested_on") -> Da
     return df.withColumn(col, F.lit(at).cast("timestamp"))
 
 
+def double_text(col: F.Column) -> F.Column:
+    """A double as the shortest text that reads back to it.
+
+    Magnitudes of 10^7 or more, or below 10^-3, use scientific form
+    (``1.0E7``, ``1.0E-4``); others plain decimals with at least one digit
+    after the point (``1500.0``).
+    """
+    small = (col != 0) & (F.abs(col) < 1e-3)
+    return F.when(small, F.format_string("%s", col)).otherwise(col.cast("string"))
+
+
 def stringify(df: DataFrame) -> DataFrame:
     """Cast every column to text so tables with drifting types stack together."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    types = dict(df.dtypes)
+    return df.select(
+        *[(double_text(F.col(c)) if types[c] in ("double", "float") else F.col(c).cast("string")).alias(c) for c in df.columns]
+    )
 
 
 def clean_current(df: DataFrame) -> DataFrame:

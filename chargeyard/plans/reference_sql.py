@@ -1035,6 +1035,78 @@ FROM (SELECT *, row_number() OVER (PARTITION BY charge_id, plan_id
         ORDER BY {", ".join(c + " ASC NULLS LAST" for c in _HASH_VALUES)}) AS rn FROM b) WHERE rn = 1
 """
 
+# ---------------------------------------------------------------- star model
+
+
+def _two_batch(name: str, id_col: str, first_sql: str, all_sql: str, keys) -> str:
+    """CTEs numbering the first batch's keys 1.. and then the unseen keys of all rows after them."""
+    order = ", ".join(f"{k} NULLS FIRST" for k in keys)
+    ns = " AND ".join(f"x.{k} IS NOT DISTINCT FROM y.{k}" for k in keys)
+    return (
+        f"{name}_a AS (SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS {id_col}, * FROM ({first_sql})),\n"
+        f"{name} AS (SELECT * FROM {name}_a UNION ALL "
+        f"SELECT CAST((SELECT count(*) FROM {name}_a) + row_number() OVER (ORDER BY {order}) AS BIGINT), * "
+        f"FROM ({all_sql}) x WHERE NOT EXISTS (SELECT 1 FROM {name}_a y WHERE {ns}))"
+    )
+
+
+def _first_hospital(src: str) -> str:
+    return (
+        f"SELECT hospital_name, hospital_location, last_updated_on FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY hospital_name ORDER BY hospital_location ASC NULLS LAST, last_updated_on ASC NULLS LAST) AS rn "
+        f"FROM {src}) WHERE rn = 1"
+    )
+
+
+_STAR_ID = ["hospital_id", "code_id", "setting_id", "plan_id", *PRICES]
+
+
+def _star_facts(src: str) -> str:
+    return (
+        f"SELECT DISTINCT r.hospital_id, dp.code_id, dset.setting_id, dpl.plan_id, "
+        f"{', '.join('r.' + c for c in PRICES)} FROM {src} r "
+        f"JOIN dp ON r.hospital_id = dp.hospital_id AND r.cpt_code IS NOT DISTINCT FROM dp.cpt_code "
+        f"AND r.description IS NOT DISTINCT FROM dp.description "
+        f"JOIN dset ON lower(r.setting) IS NOT DISTINCT FROM dset.setting "
+        f"JOIN dpl ON r.payer_name IS NOT DISTINCT FROM dpl.payer_name AND r.plan_name IS NOT DISTINCT FROM dpl.plan_name"
+    )
+
+
+STAR_CTES = f"""
+s AS ({STAGE_WITH_ARRIVAL_SQL}),
+a AS (SELECT * FROM s WHERE coalesce(received_at < {CUTOFF}, false)),
+{_two_batch("dh", "hospital_id", _first_hospital("a"), _first_hospital("s"), ["hospital_name"])},
+ra AS (SELECT a.*, dh.hospital_id FROM a JOIN dh ON a.hospital_name IS NOT DISTINCT FROM dh.hospital_name),
+rs AS (SELECT s.*, dh.hospital_id FROM s JOIN dh ON s.hospital_name IS NOT DISTINCT FROM dh.hospital_name),
+{_two_batch("dp", "code_id", "SELECT DISTINCT hospital_id, cpt_code, description FROM ra",
+            "SELECT DISTINCT hospital_id, cpt_code, description FROM rs", ["hospital_id", "cpt_code", "description"])},
+{_two_batch("dset", "setting_id", "SELECT DISTINCT lower(setting) AS setting FROM a",
+            "SELECT DISTINCT lower(setting) AS setting FROM s", ["setting"])},
+{_two_batch("dpl", "plan_id", "SELECT DISTINCT payer_name, plan_name FROM a",
+            "SELECT DISTINCT payer_name, plan_name FROM s", ["payer_name", "plan_name"])},
+{_two_batch("fact", "charge_id", _star_facts("ra"), _star_facts("rs"), _STAR_ID)},
+keyed AS (
+  SELECT f.charge_id, f.hospital_id, f.code_id, f.setting_id, f.plan_id, dh.hospital_name, dh.hospital_location,
+         dh.last_updated_on, dp.cpt_code, dp.description, dset.setting, dpl.payer_name, dpl.plan_name,
+         {", ".join("f." + c for c in PRICES)}
+  FROM fact f JOIN dh ON f.hospital_id = dh.hospital_id JOIN dp ON f.code_id = dp.code_id
+  JOIN dset ON f.setting_id = dset.setting_id JOIN dpl ON f.plan_id = dpl.plan_id
+)"""
+
+STAR_FACT_SQL = f"""WITH {STAR_CTES}
+SELECT charge_id, hospital_id, code_id, setting_id, plan_id, hospital_name, cpt_code, description, setting,
+       payer_name, plan_name, {", ".join(PRICES)} FROM keyed
+"""
+
+STAR_REBUILD_SQL = f"""WITH {STAR_CTES}
+SELECT hospital_name, hospital_location, last_updated_on, cpt_code, description, setting, payer_name, plan_name,
+       {", ".join(PRICES)} FROM keyed
+"""
+
+CHARGES_BY_PAYER_SQL = f"""WITH {STAR_CTES}
+SELECT hospital_name, cpt_code, standard_charge_gross, plan_name, payer_name FROM keyed
+"""
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
     "ingest_tall_files": TALL_ROWS_SQL,
@@ -1114,4 +1186,7 @@ REFERENCE_SQL = {
     "denormalize_charges": DENORMALIZE_CHARGES_SQL,
     "denormalize_negotiated_rates": DENORMALIZE_NEGOTIATED_SQL,
     "load_hash_keyed_warehouse": HASH_KEYED_SQL,
+    "load_star_warehouse": STAR_FACT_SQL,
+    "rebuild_charges_from_star": STAR_REBUILD_SQL,
+    "charges_by_payer": CHARGES_BY_PAYER_SQL,
 }
