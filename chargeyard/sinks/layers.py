@@ -65,12 +65,14 @@ def write_by_source(
 
     ``partition_col`` is a copy of ``key`` used as the folder column, so the
     key itself stays a typed data column.  Dynamic partition overwrite leaves
-    folders of other hospitals alone.  Rows are not shuffled to one task per
-    hospital: each task writes its share of every folder, so a hospital with
-    a large part of all rows does not become a single hot task.
+    folders of other hospitals alone.  The ``rebalance`` hint clusters rows by
+    hospital so each folder gets a few well-sized files instead of one file
+    per task, and adaptive execution splits a hospital holding a large share
+    of all rows over several tasks instead of one hot task.
     """
     (
         df.withColumn(partition_col, F.col(key))
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
