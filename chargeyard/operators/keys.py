@@ -98,14 +98,12 @@ def keep_first(
     task before the shuffle: a key holding a large share of all rows does not
     land in one task as a whole.
     """
-    named = []
     fields = []
     for i, spec in enumerate(order_by):
         if isinstance(spec, str):
             c, direction, nulls = spec, "asc", "last"
         else:
             c, direction, nulls = (list(spec) + ["asc", "last"])[:3]
-        named.append(c)
         col = F.col(c)
         null_flag = col.isNull() if nulls == "last" else col.isNotNull()
         fields.append(null_flag.alias(f"_n{i}"))

@@ -14,7 +14,7 @@ from chargeyard.plans.common import (
     tables,
     with_received_at,
 )
-from chargeyard.runtime import new_run_dir
+from chargeyard.runtime import new_run_dir, sized_broadcast
 from chargeyard.schemas import LAYOUT_TABLES, SILVER, silver_schema
 from chargeyard.sinks import read_by_source, write_by_source
 
@@ -120,9 +120,9 @@ def load_enabled(spark: SparkSession, root: str, out_path: str) -> tuple[DataFra
             continue
         rows = part if rows is None else rows.unionByName(part)
     if rows is not None:
-        # The report has one row per manifest hospital, so it is broadcast.
+        # One row per manifest hospital: broadcast after its size is checked.
         chosen = rows.join(
-            F.broadcast(loaded), match_form(rows["hospital_name"]) == loaded["hospital_key"], "left_semi"
+            sized_broadcast(loaded), match_form(rows["hospital_name"]) == loaded["hospital_key"], "left_semi"
         )
         write_by_source(chosen.select(*SILVER), out_path)
     return report, failures

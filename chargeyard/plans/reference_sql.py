@@ -1107,6 +1107,17 @@ CHARGES_BY_PAYER_SQL = f"""WITH {STAR_CTES}
 SELECT hospital_name, cpt_code, standard_charge_gross, plan_name, payer_name FROM keyed
 """
 
+CASH_GAP_SQL = f"""
+SELECT hospital_name, cpt_code, CAST(count(*) AS BIGINT) AS n_rates,
+       CAST(count(*) FILTER (WHERE standard_charge_negotiated_dollar - standard_charge_discounted_cash > 0) AS BIGINT)
+         AS n_cash_cheaper,
+       avg(standard_charge_negotiated_dollar - standard_charge_discounted_cash) AS avg_gap,
+       max(standard_charge_negotiated_dollar - standard_charge_discounted_cash) AS max_gap
+FROM ({STAGE_SQL})
+WHERE standard_charge_discounted_cash IS NOT NULL AND standard_charge_negotiated_dollar IS NOT NULL
+GROUP BY hospital_name, cpt_code
+"""
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
     "ingest_tall_files": TALL_ROWS_SQL,
@@ -1189,4 +1200,5 @@ REFERENCE_SQL = {
     "load_star_warehouse": STAR_FACT_SQL,
     "rebuild_charges_from_star": STAR_REBUILD_SQL,
     "charges_by_payer": CHARGES_BY_PAYER_SQL,
+    "cash_vs_negotiated_gap": CASH_GAP_SQL,
 }
