@@ -213,3 +213,38 @@ def type_measures(df: DataFrame) -> DataFrame:
             for c in df.columns
         ]
     )
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns by ``mapping``; others pass through.
+
+    Without a mapping, pipes in published headers become underscores.
+    Headers may hold dots, commas and brackets, so the rename is one
+    ``toDF`` over the full name list rather than column references.
+    """
+    if mapping is None:
+        names = [c.replace("|", "_") for c in df.columns]
+    else:
+        names = [mapping.get(c, c) for c in df.columns]
+    return df.toDF(*names)
+
+
+def drop_columns(df: DataFrame, names) -> DataFrame:
+    """Drop the named columns; names not present are ignored."""
+    return df.drop(*[n for n in names if n in df.columns])
+
+
+def lookup(df: DataFrame, distinct: bool = False, **equals) -> DataFrame:
+    """Rows whose columns equal the given values (pushed to the scan as filters)."""
+    out = df
+    for col, value in equals.items():
+        out = out.filter(F.col(col).isNull() if value is None else F.col(col) == F.lit(value))
+    return out.distinct() if distinct else out
+
+
+def require_present(df: DataFrame, cols) -> DataFrame:
+    """Rows where every named column (or nested field path) is not NULL."""
+    out = df
+    for c in cols:
+        out = out.filter(F.col(c).isNotNull())
+    return out

@@ -86,3 +86,17 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return attach_totals(counts, total).select(
         col, "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")
     )
+
+
+def missing_keys(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """Rows lacking any of ``key_cols`` (for example facts without a plan id)."""
+    cond = None
+    for c in key_cols:
+        e = F.col(c).isNull()
+        cond = e if cond is None else cond | e
+    return df.filter(cond)
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence) -> DataFrame:
+    """The first ``n`` rows in a stated order, so the preview repeats (a distributed top-n)."""
+    return df.orderBy(*order_by).limit(n)

@@ -489,6 +489,26 @@ def load_latest(charges_with_arrival: DataFrame, store: TableStore) -> DataFrame
     return store.spark.read.parquet(path)
 
 
+def build_dimension(
+    df: DataFrame,
+    cols: Sequence[str],
+    id_col: str,
+    parent: tuple[DataFrame, Sequence[str], str] | None = None,
+    order_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rebuild a dimension from the distinct values of ``cols``, ids 1, 2, ... (NULLs first).
+
+    ``parent`` is ``(parent dimension, join columns, parent id column)``:
+    each member then carries its parent's id, found null-safely.
+    ``order_by`` sets the numbering order (default ``cols``).
+    """
+    members = df.select(*cols).distinct()
+    if parent is not None:
+        parent_dim, on, parent_id = parent
+        members = resolve_keys(members, parent_dim, list(on), parent_id, "inner")
+    return assign_dense_ids(members, list(order_by or cols), id_col, 0)
+
+
 def build_payer_plan(charges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rebuild payer and plan dimensions from distinct values.
 
@@ -496,8 +516,9 @@ def build_payer_plan(charges: DataFrame) -> tuple[DataFrame, DataFrame]:
     (payer, plan) pairs, each with its payer's id, numbered by
     (payer_id, plan_name); NULLs first.
     """
-    payers = assign_dense_ids(charges.select("payer_name").distinct(), ["payer_name"], "payer_id", 0)
-    pairs = charges.select("payer_name", "plan_name").distinct()
-    with_payer = resolve_keys(pairs, payers, ["payer_name"], "payer_id", "inner")
-    plans = assign_dense_ids(with_payer, ["payer_id", "plan_name"], "plan_id", 0)
+    payers = build_dimension(charges, ["payer_name"], "payer_id")
+    plans = build_dimension(
+        charges, ["payer_name", "plan_name"], "plan_id", (payers, ["payer_name"], "payer_id"),
+        order_by=["payer_id", "plan_name"],
+    )
     return payers, plans.select("plan_id", "plan_name", "payer_id", "payer_name")

@@ -74,6 +74,15 @@ def match_form(col) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(col), r"[^a-z0-9]+", " "))
 
 
+def select_sources(rows: DataFrame, hospitals: DataFrame, key: str = "hospital_key") -> DataFrame:
+    """Rows of the hospitals listed in ``hospitals`` (by match form), as a semi join.
+
+    The hospital list has one row per manifest entry; it is broadcast after
+    its size is checked.
+    """
+    return rows.join(sized_broadcast(hospitals), match_form(rows["hospital_name"]) == hospitals[key], "left_semi")
+
+
 def source_report(manifest: DataFrame, source_files: DataFrame) -> DataFrame:
     """Per manifest hospital: enabled flag, number of published files and run status."""
     entries = manifest.groupBy(match_form(F.col("HospitalName")).alias("hospital_key")).agg(
@@ -120,11 +129,7 @@ def load_enabled(spark: SparkSession, root: str, out_path: str) -> tuple[DataFra
             continue
         rows = part if rows is None else rows.unionByName(part)
     if rows is not None:
-        # One row per manifest hospital: broadcast after its size is checked.
-        chosen = rows.join(
-            sized_broadcast(loaded), match_form(rows["hospital_name"]) == loaded["hospital_key"], "left_semi"
-        )
-        write_by_source(chosen.select(*SILVER), out_path)
+        write_by_source(select_sources(rows, loaded).select(*SILVER), out_path)
     return report, failures
 
 

@@ -134,6 +134,8 @@ def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` published files by arrival time, then file id."""
     sf = tables(spark, root).source_files
-    return sf.select("file_id", "file_path", "layout", "received_at", "hospital_name").orderBy(
-        F.col("received_at").asc_nulls_last(), F.col("file_id").asc_nulls_last()
-    ).limit(n)
+    return quality.preview(
+        sf.select("file_id", "file_path", "layout", "received_at", "hospital_name"),
+        n,
+        [F.col("received_at").asc_nulls_last(), F.col("file_id").asc_nulls_last()],
+    )

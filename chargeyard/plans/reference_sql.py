@@ -1118,6 +1118,11 @@ WHERE standard_charge_discounted_cash IS NOT NULL AND standard_charge_negotiated
 GROUP BY hospital_name, cpt_code
 """
 
+PREVIEW_SQL = """
+SELECT file_id, file_path, layout, received_at, hospital_name FROM source_files
+ORDER BY received_at ASC NULLS LAST, file_id ASC NULLS LAST LIMIT 10
+"""
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
     "ingest_tall_files": TALL_ROWS_SQL,
@@ -1201,4 +1206,5 @@ REFERENCE_SQL = {
     "rebuild_charges_from_star": STAR_REBUILD_SQL,
     "charges_by_payer": CHARGES_BY_PAYER_SQL,
     "cash_vs_negotiated_gap": CASH_GAP_SQL,
+    "preview_rows": PREVIEW_SQL,
 }

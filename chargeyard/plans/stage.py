@@ -222,7 +222,7 @@ def require_present_prices(spark: SparkSession, root: str) -> DataFrame:
     """Tall records whose negotiated dollar rate reads as a number."""
     t = tables(spark, root)
     cast = cleaning.cast_measures(t.tall_rows, MEASURES)
-    kept = cast.filter(F.col("standard_charge_negotiated_dollar").isNotNull())
+    kept = adapters.require_present(cast, ["standard_charge_negotiated_dollar"])
     return kept.select(
         "file_path", "description", "standard_charge_gross", "standard_charge_negotiated_dollar", "estimated_amount"
     )

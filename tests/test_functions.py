@@ -96,3 +96,17 @@ def test_hash_keys_tell_null_positions_apart(spark):
     longs = [r[0] for r in df.select(hash_key_long(F.col("x"), F.col("y"))).collect()]
     assert all(0 <= v < 2**60 for v in longs)
     assert longs[0] == int(hexes[0][:15], 16)
+
+
+def test_small_operators(spark):
+    from chargeyard.operators import adapters, quality
+
+    df = spark.createDataFrame([("a", 1, None), ("b", None, 2)], "`code|1` string, `Charge %` int, x int")
+    renamed = adapters.rename_columns(df)
+    assert renamed.columns == ["code_1", "Charge %", "x"]
+    assert adapters.rename_columns(df, {"Charge %": "charge"}).columns == ["code|1", "charge", "x"]
+    assert adapters.drop_columns(renamed, ["x", "absent"]).columns == ["code_1", "Charge %"]
+    assert adapters.lookup(renamed, code_1="b").count() == 1
+    assert adapters.require_present(renamed, ["Charge %"]).count() == 1
+    assert quality.missing_keys(renamed, ["Charge %", "x"]).count() == 2
+    assert [r[0] for r in quality.preview(renamed, 1, [renamed["code_1"].desc()]).collect()] == ["b"]
