@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeyard.functions import code_in_slot, is_decimal_text, parse_update_date, slot_of_type
+from chargeyard.functions import is_decimal_text, parse_update_date, slot_of_type
 from chargeyard.operators import quality
 from chargeyard.plans.common import silver_rows, tables
 from chargeyard.schemas import LAYOUT_TABLES, MEASURES, TALL_HEADER, TALL_MEASURES, TYPED_HEADER

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from chargeyard.plans import keyed, stage, warehousing
+from chargeyard.plans import keyed, stage
 from chargeyard.plans.common import silver_rows, stage_rows, tables
 
 
