@@ -716,7 +716,7 @@ SELECT s.file_id, s.file_path, CAST(coalesce(r.n_rows, 0) AS BIGINT) AS n_rows,
        CAST(coalesce(r.n_without_cpt, 0) AS BIGINT) AS n_without_cpt,
        CAST(coalesce(r.n_bad_gross, 0) AS BIGINT) AS n_bad_gross,
        {pdate('s.last_updated_on')} IS NOT NULL AS date_ok,
-       coalesce(s.received_at > CAST({pdate('s.last_updated_on')} AS TIMESTAMPTZ) + INTERVAL 30 DAY, false) AS late
+       coalesce(s.received_at > (CAST({pdate('s.last_updated_on')} AS TIMESTAMP) AT TIME ZONE 'UTC') + INTERVAL 30 DAY, false) AS late
 FROM source_files s LEFT JOIN r ON s.file_path = r.file_path LEFT JOIN dd ON s.file_path = dd.file_path
 WHERE s.layout = 'tall'
 """

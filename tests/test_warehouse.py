@@ -124,3 +124,23 @@ def test_latest_is_order_free(spark, small_root):
     warehouse.load_latest(late, backward)
     b = warehouse.load_latest(early, backward)
     assert normalized(a.collect()) == normalized(b.collect())
+
+
+def test_empty_batch_adds_nothing(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    a = _charges(spark, [("H1", "100", "x", "Inpatient", "Aetna", "PPO", 10.0, None)])
+    first = warehouse.load_star(a, store)["fact_charge"].count()
+    after = warehouse.load_star(a.limit(0), store)
+    assert after["fact_charge"].count() == first
+
+
+def test_unfinished_table_is_an_error_not_a_first_load(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    os.makedirs(f"{scratch_dir}/dim_plan")
+    with open(f"{scratch_dir}/dim_plan/part-00000.parquet", "w") as f:
+        f.write("partial")
+    with pytest.raises(RuntimeError):
+        TableStore(spark, scratch_dir).read("dim_plan")
