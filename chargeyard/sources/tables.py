@@ -28,20 +28,43 @@ def read_charge_json(spark: SparkSession, paths) -> DataFrame:
     return spark.read.schema(DOCUMENT).option("multiLine", True).json(paths)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than half the cluster's cores.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    every narrow step after the scan would run on them alone.  Such a scan
+    is redistributed round-robin over the default parallelism; a scan that
+    is already split (the normal case for large inputs) is left as it is, so
+    big tables are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
+ROW_TABLES = ("tall_charge_rows", "typed_charge_rows", "wide_charge_rows", "labelled_charge_rows")
+
+
 class ChargeTables:
     """The landing-zone tables stored as Parquet under one folder.
 
     ``root/<name>.parquet`` holds table ``name``.  Each property is a lazy
-    scan, so column pruning and filters reach the Parquet reader.
+    scan, so column pruning and filters reach the Parquet reader.  Record
+    tables whose scan is split into too few tasks are spread first.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str) -> DataFrame:
+    def scan(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
+    def table(self, name: str) -> DataFrame:
+        df = self.scan(name)
+        return spread_small_scan(df) if name in ROW_TABLES else df
+
     @cached_property
     def manifest(self) -> DataFrame:
         return self.table("hospital_manifest")
