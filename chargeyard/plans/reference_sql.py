@@ -1123,6 +1123,14 @@ SELECT file_id, file_path, layout, received_at, hospital_name FROM source_files
 ORDER BY received_at ASC NULLS LAST, file_id ASC NULLS LAST LIMIT 10
 """
 
+PRICE_RANK_SQL = f"""
+SELECT cpt_code, hospital_name, avg_gross_charge, n_rows,
+       CAST(rank() OVER (PARTITION BY cpt_code ORDER BY avg_gross_charge) AS INTEGER) AS price_rank,
+       CAST(count(*) OVER (PARTITION BY cpt_code) AS BIGINT) AS n_hospitals
+FROM (SELECT cpt_code, hospital_name, avg(standard_charge_gross) AS avg_gross_charge, CAST(count(*) AS BIGINT) AS n_rows
+      FROM ({STAGE_SQL}) WHERE standard_charge_gross IS NOT NULL GROUP BY cpt_code, hospital_name)
+"""
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
     "ingest_tall_files": TALL_ROWS_SQL,
@@ -1207,4 +1215,5 @@ REFERENCE_SQL = {
     "charges_by_payer": CHARGES_BY_PAYER_SQL,
     "cash_vs_negotiated_gap": CASH_GAP_SQL,
     "preview_rows": PREVIEW_SQL,
+    "procedure_price_rank": PRICE_RANK_SQL,
 }
