@@ -48,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def stored_size(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder)."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a completed Parquet table is stored at ``path``.
 

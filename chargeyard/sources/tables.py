@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeyard.runtime import stored_size
 from chargeyard.schemas import DOCUMENT
 
 
@@ -28,15 +29,22 @@ def read_charge_json(spark: SparkSession, paths) -> DataFrame:
     return spark.read.schema(DOCUMENT).option("multiLine", True).json(paths)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than half the cluster's cores.
+# Tables smaller than this are cheap enough to scan in few tasks.
+SPREAD_MIN_BYTES = 2 << 20
+
+
+def spread_small_scan(df: DataFrame, stored_bytes: int | None = None) -> DataFrame:
+    """Spread a sizeable scan that yields fewer partitions than half the cluster's cores.
 
     A table stored as a few large row groups is read by a few tasks, and
     every narrow step after the scan would run on them alone.  Such a scan
-    is redistributed round-robin over the default parallelism; a scan that
+    is redistributed round-robin over the default parallelism.  A scan that
     is already split (the normal case for large inputs) is left as it is, so
-    big tables are never shuffled for this.
+    big tables are never shuffled for this; nor are tables under
+    ``SPREAD_MIN_BYTES`` on disk, where the shuffle would cost more than it saves.
     """
+    if stored_bytes is not None and stored_bytes < SPREAD_MIN_BYTES:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df._jdf.rdd().getNumPartitions() * 2 < cores:
         return df.repartition(cores)
@@ -63,7 +71,9 @@ class ChargeTables:
 
     def table(self, name: str) -> DataFrame:
         df = self.scan(name)
-        return spread_small_scan(df) if name in ROW_TABLES else df
+        if name not in ROW_TABLES:
+            return df
+        return spread_small_scan(df, stored_size(self.spark, f"{self.root}/{name}.parquet"))
 
     @cached_property
     def manifest(self) -> DataFrame:
