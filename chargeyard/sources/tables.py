@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def read_charge_json(spark: SparkSession, paths) -> DataFrame:
 SPREAD_MIN_BYTES = 2 << 20
 
 
-def spread_small_scan(df: DataFrame, stored_bytes: int | None = None) -> DataFrame:
+def spread_small_scan(df: DataFrame, stored_bytes: Callable[[], int] | None = None) -> DataFrame:
     """Spread a sizeable scan that yields fewer partitions than half the cluster's cores.
 
     A table stored as a few large row groups is read by a few tasks, and
@@ -41,14 +42,15 @@ def spread_small_scan(df: DataFrame, stored_bytes: int | None = None) -> DataFra
     is redistributed round-robin over the default parallelism.  A scan that
     is already split (the normal case for large inputs) is left as it is, so
     big tables are never shuffled for this; nor are tables under
-    ``SPREAD_MIN_BYTES`` on disk, where the shuffle would cost more than it saves.
+    ``SPREAD_MIN_BYTES`` on disk (``stored_bytes`` is asked only for
+    under-split scans), where the shuffle would cost more than it saves.
     """
-    if stored_bytes is not None and stored_bytes < SPREAD_MIN_BYTES:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() * 2 < cores:
-        return df.repartition(cores)
-    return df
+    if df._jdf.rdd().getNumPartitions() * 2 >= cores:
+        return df
+    if stored_bytes is not None and stored_bytes() < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 ROW_TABLES = ("tall_charge_rows", "typed_charge_rows", "wide_charge_rows", "labelled_charge_rows")
@@ -73,7 +75,7 @@ class ChargeTables:
         df = self.scan(name)
         if name not in ROW_TABLES:
             return df
-        return spread_small_scan(df, stored_size(self.spark, f"{self.root}/{name}.parquet"))
+        return spread_small_scan(df, lambda: stored_size(self.spark, f"{self.root}/{name}.parquet"))
 
     @cached_property
     def manifest(self) -> DataFrame:
