@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def _spread(df: DataFrame, *cols: str) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    """Hash-spread exploded items; adaptive execution sizes the partition count to the data."""
+    return df.repartition(*cols)
 
 
 def explode_items(docs: DataFrame, outer: bool = False, *keep: str) -> DataFrame:
