@@ -2,6 +2,7 @@
 
 from chargeyard.streaming.arrivals import (
     SOURCE_FILES_SCHEMA,
+    compact_latest_charges,
     latest_charges_table,
     start_latest_charges,
     start_tall_ingest,
@@ -10,6 +11,7 @@ from chargeyard.streaming.arrivals import (
 
 __all__ = [
     "SOURCE_FILES_SCHEMA",
+    "compact_latest_charges",
     "latest_charges_table",
     "start_latest_charges",
     "start_tall_ingest",

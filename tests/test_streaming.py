@@ -9,6 +9,7 @@ from chargeyard.operators import adapters, cleaning, warehouse
 from chargeyard.plans.common import silver_rows, tables
 from chargeyard.streaming import (
     SOURCE_FILES_SCHEMA,
+    compact_latest_charges,
     latest_charges_table,
     start_latest_charges,
     start_tall_ingest,
@@ -42,6 +43,9 @@ def test_latest_stream_equals_batch(spark, small_root, scratch_dir):
     landing, state, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
     _land(spark, small_root, landing, 1, 2)
     start_latest_charges(spark, landing, small_root, state, ckpt, max_files_per_trigger=3).awaitTermination()
+    before = normalized(latest_charges_table(spark, state).collect())
+    assert compact_latest_charges(spark, state) is not None
+    assert normalized(latest_charges_table(spark, state).collect()) == before
     _land(spark, small_root, landing, 2, 2)
     start_latest_charges(spark, landing, small_root, state, ckpt, max_files_per_trigger=3).awaitTermination()
     got = latest_charges_table(spark, state)
