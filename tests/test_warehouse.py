@@ -1,4 +1,4 @@
-"""Warehouse loads: stable ids, idempotent reloads and the reference defects fixed."""
+"""Warehouse loads: stable ids, idempotent reloads, null-safe keys and separate plans per payer."""
 
 from __future__ import annotations
 
