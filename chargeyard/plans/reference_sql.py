@@ -1131,6 +1131,25 @@ FROM (SELECT cpt_code, hospital_name, avg(standard_charge_gross) AS avg_gross_ch
       FROM ({STAGE_SQL}) WHERE standard_charge_gross IS NOT NULL GROUP BY cpt_code, hospital_name)
 """
 
+def _double_text(c: str) -> str:
+    """A double as text: plain from 1e-3 up to 1e7 (and zero), otherwise mantissa 'E' exponent.
+
+    The scientific mantissa is rounded to 15 significant digits, which is exact for prices but not
+    for every double.
+    """
+    e = f"floor(log10(abs({c})))"
+    m = f"CAST(round({c} / pow(10, {e}), 14) AS VARCHAR)"
+    sci = f"(CASE WHEN contains({m}, '.') THEN {m} ELSE {m} || '.0' END) || 'E' || CAST(CAST({e} AS BIGINT) AS VARCHAR)"
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} = 0 OR (abs({c}) >= 1e-3 AND abs({c}) < 1e7) "
+        f"THEN CAST({c} AS VARCHAR) ELSE {sci} END"
+    )
+
+
+STRINGIFY_SQL = "SELECT " + ", ".join(
+    f"{_double_text(c)} AS {c}" if c in LABELLED_DOUBLES else c for c in LABELLED_COLUMNS
+) + " FROM labelled_charge_rows"
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
     "ingest_tall_files": TALL_ROWS_SQL,
@@ -1216,4 +1235,5 @@ REFERENCE_SQL = {
     "cash_vs_negotiated_gap": CASH_GAP_SQL,
     "preview_rows": PREVIEW_SQL,
     "procedure_price_rank": PRICE_RANK_SQL,
+    "stringify_columns": STRINGIFY_SQL,
 }
