@@ -1,172 +1,138 @@
 """Readers for published standard-charge CSV files.
 
-A published file starts with two metadata records (field names, then values),
-the column header is the third record, and data follows.  Cells may be quoted
-and hold commas, doubled quotes and newlines.
-
-Spark's CSV reader has no per-file record index and ignores ``skipRows``, so
-records are numbered from ``monotonically_increasing_id``: within one input
-split the ids follow file order, and ``_metadata.file_block_start`` tells which
-split starts the file.  The first ``skip`` records of each file are found by
-subtracting the smallest id of the file's first split; the per-file minimum is
-one small aggregate, so no shuffle of the data is needed.  Files are read in
-one scan whatever their header; cells stay as an array aligned with the
-file's header and are picked by name, so files with different headers share
-one plan.
+A published file starts with two metadata records (field names, then values), the column header is the third record, and
+data follows. Cells may be quoted and hold commas, doubled quotes and line breaks, so where a record starts is known only
+from reading the file from its start: each file is read by one task, which streams its records. Every file is read with
+its own header and width, however wide it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeyard.functions.numbers import parse_decimal
 
-DEFAULT_WIDTH = 256
+RECORDS_PER_BATCH = 5000
+_MAX_CELL = 2**31 - 1
 
 
-def _raw_records(spark: SparkSession, paths, width: int, multi_line: bool) -> DataFrame:
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("cells"),
-    )
+def published_text(spark: SparkSession, paths) -> DataFrame:
+    """Whole files as text: ``file_path`` and ``content``."""
+    return spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
 
 
-def _numbered(spark: SparkSession, paths, width: int, multi_line: bool) -> DataFrame:
-    """Records with ``record_no``: 0-based within the file's first split, NULL later."""
-    raw = _raw_records(spark, paths, width, multi_line)
-    first_ids = (
-        raw.filter(F.col("block_start") == 0)
-        .groupBy("file_path")
-        .agg(F.min("_rid").alias("_first"))
-    )
-    # One row per file: small enough to broadcast whatever the data size.
-    numbered = raw.join(F.broadcast(first_ids), "file_path", "left")
-    return numbered.select(
-        "file_path",
-        F.when(F.col("block_start") == 0, F.col("_rid") - F.col("_first")).alias("record_no"),
-        _trim_trailing_nulls(F.col("cells")).alias("cells"),
-    )
+def _records(content: str | None) -> Iterator[list[str | None]]:
+    """The file's records in order; empty lines and a byte order mark do not count, and empty cells are NULL."""
+    csv.field_size_limit(_MAX_CELL)
+    for cells in csv.reader(io.StringIO((content or "").removeprefix("﻿"), newline="")):
+        if cells:
+            yield [cell or None for cell in cells]
 
 
-def _trim_trailing_nulls(cells: Column) -> Column:
-    """Drop the padding NULLs an over-wide schema adds after the last cell."""
-    last = F.aggregate(
-        F.transform(cells, lambda c, i: F.when(c.isNotNull(), i + 1).otherwise(0)),
-        F.lit(0),
-        lambda acc, x: F.greatest(acc, x),
-    )
-    return F.slice(cells, 1, last)
+def _each_record(files: DataFrame, rows_of: Callable[[Iterator[list[str | None]]], Iterator[tuple]], schema: T.StructType) -> DataFrame:
+    """What ``rows_of`` makes of every file's records, after the file's path."""
+    full = T.StructType([T.StructField("file_path", T.StringType()), *schema.fields])
+    names = full.names
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), *(arrow_type(f.dataType) for f in schema.fields)]
+        for batch in batches:
+            for path, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held: list[tuple] = []
+                for row in rows_of(_records(content)):
+                    held.append((path, *row))
+                    if len(held) == RECORDS_PER_BATCH:
+                        yield _batch(held, kinds, names)
+                        held = []
+                if held:
+                    yield _batch(held, kinds, names)
+
+    return files.select("file_path", "content").mapInArrow(parse, full)
+
 
+def arrow_type(kind: T.DataType) -> pa.DataType:
+    """The Arrow type of the few column types that records have."""
+    if isinstance(kind, T.ArrayType):
+        return pa.list_(pa.string())
+    return pa.int64() if isinstance(kind, T.LongType) else pa.string()
 
-def read_preamble_records(
-    spark: SparkSession, paths, n: int = 3, width: int = DEFAULT_WIDTH, multi_line: bool = True
-) -> DataFrame:
+
+def _batch(rows: list[tuple], kinds: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+
+
+def parse_records(files: DataFrame) -> DataFrame:
+    """Every record of ``files`` (``file_path``, ``content``): its 0-based ``record_no`` and its ``cells``."""
+    schema = T.StructType([T.StructField("record_no", T.LongType()), T.StructField("cells", T.ArrayType(T.StringType()))])
+    return _each_record(files, enumerate, schema)
+
+
+def read_preamble_records(spark: SparkSession, paths, n: int = 3) -> DataFrame:
     """The first ``n`` records of every file: ``file_path``, ``record_no`` (0-based), ``cells``."""
-    records = _numbered(spark, paths, width, multi_line)
-    return records.filter(F.col("record_no") < n)
-
-
-def read_preamble_csv(
-    spark: SparkSession,
-    paths,
-    header_record: int = 2,
-    columns: Sequence[str] | None = None,
-    width: int = DEFAULT_WIDTH,
-    multi_line: bool = True,
-) -> DataFrame:
+    return parse_records(published_text(spark, paths)).filter(F.col("record_no") < n)
+
+
+def _text_columns(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def read_preamble_csv(spark: SparkSession, paths, header_record: int = 2, columns: Sequence[str] | None = None) -> DataFrame:
     """Data records of files whose header is record ``header_record``, all text.
 
-    Returns ``file_path`` plus one string column per name in ``columns``
-    (published header text; absent in a file gives NULL).  Without
-    ``columns`` the union of all headers is used, which needs one small
-    action listing the distinct headers.
+    Returns ``file_path`` plus one string column per name in ``columns`` (published header text; absent in a file gives
+    NULL). Without ``columns`` every name in any header becomes a column, which takes one more pass to list them.
     """
-    records = _numbered(spark, paths, width, multi_line)
-    headers = records.filter(F.col("record_no") == header_record).select(
-        "file_path", F.col("cells").alias("header")
-    )
-    data = records.filter(
-        F.col("record_no").isNull() | (F.col("record_no") > header_record)
-    ).join(F.broadcast(headers), "file_path")
+    files = published_text(spark, paths)
     if columns is None:
-        seen: list[str] = []
-        for row in headers.select(F.explode("header").alias("h")).distinct().collect():
-            if row.h is not None and row.h not in seen:
-                seen.append(row.h)
-        columns = sorted(seen)
-    return cells_by_name(data, columns)
-
-
-def cells_by_name(df: DataFrame, names: Sequence[str], header: str = "header", cells: str = "cells") -> DataFrame:
-    """Select each named cell of ``cells`` by its position in ``header``; missing gives NULL."""
-    picked = []
-    for name in names:
-        pos = F.nullif(F.array_position(F.col(header), F.lit(name)), F.lit(0)).cast("int")
-        picked.append(F.try_element_at(F.col(cells), pos).alias(name))
-    return df.select("file_path", *picked)
-
-
-def read_csv_skip_lines(
-    spark: SparkSession, paths, n: int, infer: bool = False, width: int = DEFAULT_WIDTH
-) -> DataFrame:
-    """Skip ``n`` physical lines, take the next line as header, optionally infer number columns.
-
-    Lines are read without multi-line quoting so large files split across
-    tasks.  Inference is one aggregate: a column becomes double when every
-    non-NULL value reads as a decimal number.
+        headers = parse_records(files).filter(F.col("record_no") == header_record)
+        names = headers.select(F.explode("cells").alias("name")).where("name is not null").distinct()
+        columns = sorted(row.name for row in names.collect())
+
+    def named(records: Iterator[list[str | None]]) -> Iterator[tuple]:
+        places: list[int | None] = []
+        for number, cells in enumerate(records):
+            if number == header_record:
+                places = [cells.index(name) if name in cells else None for name in columns]
+            elif number > header_record:
+                yield tuple(cells[i] if i is not None and i < len(cells) else None for i in places)
+
+    return _each_record(files, named, _text_columns(columns))
+
+
+def read_csv_skip_lines(spark: SparkSession, paths, n: int, infer: bool = False) -> DataFrame:
+    """Skip ``n`` records, take the next as header, and optionally infer number columns.
+
+    Inference is one aggregate: a column becomes double when every non-NULL value reads as a decimal number.
     """
-    df = read_preamble_csv(spark, paths, header_record=n, width=width, multi_line=False)
+    df = read_preamble_csv(spark, paths, header_record=n)
     if not infer:
         return df
     cols = [c for c in df.columns if c != "file_path"]
-    checks = df.agg(
-        *[
-            F.bool_and(F.col(c).isNull() | parse_decimal(F.col(c)).isNotNull()).alias(f"c{i}")
-            for i, c in enumerate(cols)
-        ]
-    ).first()
-    return df.select(
-        "file_path",
-        *[
-            (parse_decimal(F.col(c)) if checks[f"c{i}"] else F.col(c)).alias(c)
-            for i, c in enumerate(cols)
-        ],
-    )
+    checks = df.agg(*[F.bool_and(F.col(f"`{c}`").isNull() | parse_decimal(F.col(f"`{c}`")).isNotNull()).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    return df.select("file_path", *[(parse_decimal(F.col(f"`{c}`")) if checks[f"c{i}"] else F.col(f"`{c}`")).alias(c) for i, c in enumerate(cols)])
 
 
-def read_csv_positional(
-    spark: SparkSession, paths, names: Sequence[str], skip: int = 3, width: int = DEFAULT_WIDTH
-) -> DataFrame:
+def read_csv_positional(spark: SparkSession, paths, names: Sequence[str], skip: int = 3) -> DataFrame:
     """Ignore each file's header and name its first ``len(names)`` cells by position."""
-    records = _numbered(spark, paths, width, True)
-    data = records.filter(F.col("record_no").isNull() | (F.col("record_no") >= skip))
-    return data.select(
-        "file_path",
-        *[F.try_element_at(F.col("cells"), F.lit(i + 1)).alias(name) for i, name in enumerate(names)],
-    )
 
+    def placed(records: Iterator[list[str | None]]) -> Iterator[tuple]:
+        for number, cells in enumerate(records):
+            if number >= skip:
+                yield tuple(cells[i] if i < len(cells) else None for i in range(len(names)))
+
+    return _each_record(published_text(spark, paths), placed, _text_columns(names))
 
-def read_csv_typed(
-    spark: SparkSession, paths, schema: T.StructType, skip: int = 3, width: int = DEFAULT_WIDTH
-) -> DataFrame:
+
+def read_csv_typed(spark: SparkSession, paths, schema: T.StructType, skip: int = 3) -> DataFrame:
     """Read by position with a declared schema; numbers that do not parse become NULL."""
-    text = read_csv_positional(spark, paths, [f.name for f in schema.fields], skip=skip, width=width)
+    text = read_csv_positional(spark, paths, schema.names, skip=skip)
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
@@ -178,16 +144,17 @@ def read_csv_typed(
     return text.select("file_path", *cols)
 
 
-def read_file_preamble(spark: SparkSession, paths, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """One row per file from its two metadata records: ``file_path`` and a name→value map."""
-    pre = read_preamble_records(spark, paths, n=2, width=width)
-    names = pre.filter(F.col("record_no") == 0).select("file_path", F.col("cells").alias("names"))
-    values = pre.filter(F.col("record_no") == 1).select("file_path", F.col("cells").alias("values"))
-    joined = names.join(values, "file_path", "left")
-    width_expr = F.least(F.size("names"), F.coalesce(F.size("values"), F.lit(0)))
-    return joined.select(
-        "file_path",
-        F.map_from_arrays(
-            F.slice("names", 1, width_expr), F.slice(F.coalesce("values", F.array()), 1, width_expr)
-        ).alias("metadata"),
+def file_preambles(records: DataFrame) -> DataFrame:
+    """One row per file of parsed ``records``: ``file_path`` and a map from the first record's names to the second's values."""
+    first = records.filter(F.col("record_no") < 2).groupBy("file_path").agg(
+        F.max(F.when(F.col("record_no") == 0, F.col("cells"))).alias("names"),
+        F.coalesce(F.max(F.when(F.col("record_no") == 1, F.col("cells"))), F.array().cast("array<string>")).alias("values"),
     )
+    pairs = F.filter(F.arrays_zip("names", "values"), lambda p: p["names"].isNotNull())
+    unique = F.filter(pairs, lambda p, i: F.array_position(F.transform(pairs, lambda q: q["names"]), p["names"]) == i + 1)
+    return first.select("file_path", F.map_from_entries(unique).alias("metadata"))
+
+
+def read_file_preamble(spark: SparkSession, paths) -> DataFrame:
+    """One row per file from its two metadata records: ``file_path`` and a map from name to value."""
+    return file_preambles(parse_records(published_text(spark, paths)))
