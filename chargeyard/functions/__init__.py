@@ -12,7 +12,7 @@ from chargeyard.functions.dates import DATE_FORMATS, parse_update_date
 from chargeyard.functions.hashing import hash_key, hash_key_long
 from chargeyard.functions.numbers import is_decimal_text, parse_decimal
 from chargeyard.functions.payers import PAYER_ALIASES, standardize_payer
-from chargeyard.functions.text import safe_name, title_case, trim_spaces
+from chargeyard.functions.text import safe_name, title_case
 
 __all__ = [
     "DATE_FORMATS",
@@ -32,5 +32,4 @@ __all__ = [
     "slot_of_type",
     "standardize_payer",
     "title_case",
-    "trim_spaces",
 ]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chargeyard.functions.text import title_case
 
-STATE_PATTERN = r"\b([A-Z]{2})\b[ \t]*,?[ \t]*[0-9]{5}(-[0-9]{4})?$"
-ZIP_PATTERN = r"(?<![0-9])([0-9]{5}(-[0-9]{4})?)$"
+STATE_PATTERN = r"\b([A-Z]{2})\b[ \t]*,?[ \t]*[0-9]{5}(-[0-9]{4})?\z"
+ZIP_PATTERN = r"(?<![0-9])([0-9]{5}(-[0-9]{4})?)\z"
 
 
 def normalize_address(col: Column) -> Column:

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def trim_spaces(col: Column) -> Column:
-    """Remove leading and trailing U+0020 spaces; tabs and inner spaces stay."""
-    return F.trim(col)
-
-
 def title_case(col: Column) -> Column:
     """Upper-case the first character of each space-separated word, lower-case the rest.
 

@@ -100,3 +100,21 @@ def missing_keys(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
 def preview(df: DataFrame, n: int, order_by: Sequence) -> DataFrame:
     """The first ``n`` rows in a stated order, so the preview repeats (a distributed top-n)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def price_contradictions(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per file, the rows whose prices contradict each other; a comparison needs both numbers."""
+    value = {m.removeprefix("standard_charge_"): F.col(m) for m in measures}
+    flags = {
+        "n_cash_above_gross": value["discounted_cash"] > value["gross"],
+        "n_below_min": value["negotiated_dollar"] < value["min"],
+        "n_above_max": value["negotiated_dollar"] > value["max"],
+        "n_min_above_max": value["min"] > value["max"],
+        "n_negative": F.least(*value.values()) < 0,
+    }
+    flags = {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
+    return rows.groupBy("file_path").agg(
+        F.count("*").alias("n_rows"),
+        *[F.count_if(flag).alias(name) for name, flag in flags.items()],
+        F.count_if(F.greatest(*flags.values())).alias("n_contradictory"),
+    )

@@ -86,39 +86,32 @@ def _header_pos(header: Column, name: str) -> Column:
     return F.nullif(F.array_position(header, F.lit(name)), F.lit(0)).cast("int")
 
 
-def header_plan(source_files: DataFrame) -> DataFrame:
-    """Per wide file: base cell positions and its payer-plan groups with attribute positions.
-
-    Runs on the per-file table only; the result has one row per file.
-    """
-    wide = source_files.filter(F.col("layout") == "wide").filter(F.col("header").isNotNull())
-    with_cols = wide.select(
-        "file_path", "header", payer_columns(F.col("header")).alias("payer_cols")
-    )
-    groups = F.array_distinct(
-        F.transform(F.col("payer_cols"), lambda x: F.struct(x["payer"].alias("payer"), x["plan"].alias("plan")))
-    )
+def payer_groups(header: Column) -> Column:
+    """The header's payer-plan groups in order, each with the position of every rate attribute (NULL if absent)."""
+    columns = payer_columns(header)
+    groups = F.array_distinct(F.transform(columns, lambda x: F.struct(x["payer"].alias("payer"), x["plan"].alias("plan"))))
 
     def attr_pos(g: Column, attr: str) -> Column:
-        match = F.filter(
-            F.col("payer_cols"),
-            lambda x: (x["payer"] == g["payer"]) & (x["plan"] == g["plan"]) & (x["attribute"] == attr),
-        )
+        match = F.filter(columns, lambda x: (x["payer"] == g["payer"]) & (x["plan"] == g["plan"]) & (x["attribute"] == attr))
         return F.try_element_at(match, F.lit(1))["pos"]
 
-    plan_groups = F.transform(
+    return F.transform(
         groups,
-        lambda g: F.struct(
-            g["payer"].alias("payer"),
-            g["plan"].alias("plan"),
-            *[attr_pos(g, a).alias(f"{a}_pos") for a in ATTRIBUTES],
-        ),
+        lambda g: F.struct(g["payer"].alias("payer"), g["plan"].alias("plan"), *[attr_pos(g, a).alias(f"{a}_pos") for a in ATTRIBUTES]),
     )
-    return with_cols.select(
+
+
+def header_plan(source_files: DataFrame) -> DataFrame:
+    """Per wide file: base cell positions and its payer-plan groups with attribute positions.
+
+    Runs on the per-file table only; the result has one row per file.
+    """
+    wide = source_files.filter(F.col("layout") == "wide").filter(F.col("header").isNotNull())
+    return wide.select(
         "file_path",
         "header",
-        "payer_cols",
-        plan_groups.alias("groups"),
+        payer_columns(F.col("header")).alias("payer_cols"),
+        payer_groups(F.col("header")).alias("groups"),
         *[_header_pos(F.col("header"), h).alias(f"{c}_pos") for h, c in BASE_COLUMNS],
     )
 

@@ -25,7 +25,7 @@ from chargeyard.operators.keys import (
     resolve_keys,
     stored_max,
 )
-from chargeyard.runtime import list_versions, table_exists
+from chargeyard.runtime import is_complete, list_versions, table_exists
 from chargeyard.schemas import PRICE_COLUMNS
 
 
@@ -63,7 +63,7 @@ class TableStore:
     def latest_version(self, name: str) -> DataFrame | None:
         """The newest completed version of a versioned table, or ``None``."""
         for n in reversed(list_versions(self.spark, self.path(name))):
-            if table_exists(self.spark, f"{self.path(name)}/v={n}"):
+            if is_complete(self.spark, f"{self.path(name)}/v={n}"):
                 return self.spark.read.parquet(f"{self.path(name)}/v={n}")
         return None
 
@@ -273,10 +273,7 @@ DENORMALIZED = [
     "setting",
     "cpt_code",
     "description",
-    *CHARGE_VALUES[:2],
-    "standard_charge_methodology",
-    "standard_charge_min",
-    "standard_charge_max",
+    *CHARGE_VALUES,
     "payer_name",
     "plan_name",
     *RATE_VALUES,
@@ -312,13 +309,28 @@ SNOWFLAKE_MEASURES = [
 SNOWFLAKE_KEY = ["hospital_id", "procedure_id", "plan_id", "setting_id"]
 
 
+SNOWFLAKE_TABLES = ("dim_hospital", "dim_procedure", "dim_payer", "dim_plan", "dim_setting", "dim_methodology")
+
+
+def read_snowflake(store: TableStore) -> dict[str, DataFrame]:
+    """The tables of a snowflake warehouse that is already loaded."""
+    found = {name: store.read(name) for name in SNOWFLAKE_TABLES}
+    updated = store.latest_version("fact_versions")
+    found["fact"] = store.read("fact") if updated is None else updated
+    missing = [name for name, table in found.items() if table is None]
+    if missing:
+        raise ValueError(f"no loaded snowflake warehouse at {store.root}: {', '.join(missing)} missing")
+    return found
+
+
 def load_snowflake(charges: DataFrame, store: TableStore, update: bool = False) -> dict[str, DataFrame]:
     """Six dimensions and one fact per (hospital, procedure, plan, setting), merged by business key.
 
     Among the rows of a business key the survivor is the first by
     methodology id, then the measures in column order (NULLs last).  With
     ``update`` a stored fact is replaced by the new survivor (keeping its
-    id); otherwise stored facts stay and only new keys are inserted.
+    id); otherwise stored facts stay and only new keys are inserted. After the
+    first update every load continues from the newest version of the facts.
     """
     dim_hospital = upsert_dimension(
         store, "dim_hospital", first_hospital_details(charges), ["hospital_name"], "hospital_id"
@@ -358,9 +370,11 @@ def load_snowflake(charges: DataFrame, store: TableStore, update: bool = False)
         *SNOWFLAKE_KEY, "methodology_id", *[F.col(src).alias(dst) for src, dst in SNOWFLAKE_MEASURES]
     )
     survivors = keep_first(facts, SNOWFLAKE_KEY, ["methodology_id", *[dst for _, dst in SNOWFLAKE_MEASURES]])
-    stored = store.read("fact")
-    if update:
-        merged = merge_upsert(stored, survivors, SNOWFLAKE_KEY, "fact_id")
+    updated = store.latest_version("fact_versions")
+    stored = store.read("fact") if updated is None else updated
+    if update or updated is not None:
+        kept = survivors if update else new_rows(survivors, stored, SNOWFLAKE_KEY)
+        merged = merge_upsert(stored, kept, SNOWFLAKE_KEY, "fact_id")
         path = store.next_version("fact_versions")
         merged.write.mode("errorifexists").parquet(path)
         fact = store.spark.read.parquet(path)
@@ -489,6 +503,28 @@ def load_latest(charges_with_arrival: DataFrame, store: TableStore) -> DataFrame
     return store.spark.read.parquet(path)
 
 
+HOSPITAL_COLUMNS = [
+    "hospital_name", "hospital_location", "hospital_street", "hospital_city", "hospital_state", "hospital_zip",
+    "last_updated_on", "received_at",
+]
+
+
+def latest_hospitals(rows: DataFrame) -> DataFrame:
+    """One row per hospital: the latest update date (NULL oldest), then latest arrival, then first by address."""
+    dated = rows.select(*HOSPITAL_COLUMNS).withColumn("_updated", F.try_to_date(F.col("last_updated_on"), "yyyy-MM-dd"))
+    order = [("_updated", "desc", "last"), ("received_at", "desc", "last"), *HOSPITAL_COLUMNS[1:6]]
+    return keep_first(dated, ["hospital_name"], order).drop("_updated")
+
+
+def load_latest_hospitals(charges_with_arrival: DataFrame, store: TableStore) -> DataFrame:
+    """Merge a batch into the table of latest hospital details, beside the latest charges; any order gives the same table."""
+    stored = store.latest_version("latest_hospital")
+    batch = latest_hospitals(charges_with_arrival)
+    path = store.next_version("latest_hospital")
+    latest_hospitals(batch if stored is None else stored.unionByName(batch)).write.mode("errorifexists").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def build_dimension(
     df: DataFrame,
     cols: Sequence[str],

@@ -73,14 +73,13 @@ STAGE_SCHEMA = T.StructType(
 )
 
 
-def store_by_hospital(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    """Write ``df`` one folder per hospital into a fresh layer folder and read it back."""
-    path = new_run_dir(spark, name)
+def store_by_hospital(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType, target: str | None = None) -> DataFrame:
+    """Write ``df`` one folder per hospital into ``target``, replacing those hospitals, or into a fresh folder; read it back."""
+    path = target or new_run_dir(spark, name)
     write_by_source(df, path, key="hospital_name")
     return read_by_source(spark, path, schema).select(*[f.name for f in schema.fields])
 
 
-
 def materialized_stage(spark: SparkSession, t: ChargeTables, name: str = "stage") -> DataFrame:
     """Stage rows with their file's arrival time, written once and read back.
 

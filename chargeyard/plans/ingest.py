@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from chargeyard.plans.common import (
     tables,
     with_received_at,
 )
-from chargeyard.runtime import new_run_dir, sized_broadcast
+from chargeyard.runtime import new_run_dir
 from chargeyard.schemas import LAYOUT_TABLES, SILVER, silver_schema
 from chargeyard.sinks import read_by_source, write_by_source
 
@@ -22,45 +23,45 @@ TEXT_SCHEMA = silver_schema(text_measures=True)
 TYPED_SCHEMA = silver_schema()
 
 
-def ingest_tall_files(spark: SparkSession, root: str) -> DataFrame:
+def ingest_tall_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Tall records -> canonical CPT rows (all text), stored in bronze one folder per hospital."""
     t = tables(spark, root)
     rows = adapters.adapt_tall(t.tall_rows, t.source_files)
-    return store_by_hospital(spark, rows, "bronze_tall", TEXT_SCHEMA)
+    return store_by_hospital(spark, rows, "bronze_tall", TEXT_SCHEMA, target)
 
 
-def ingest_typed_files(spark: SparkSession, root: str) -> DataFrame:
+def ingest_typed_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Typed records -> canonical CPT rows with numeric measures, stored in bronze."""
     t = tables(spark, root)
     rows = adapters.adapt_typed(t.typed_rows, t.source_files)
-    return store_by_hospital(spark, rows, "bronze_typed", TYPED_SCHEMA)
+    return store_by_hospital(spark, rows, "bronze_typed", TYPED_SCHEMA, target)
 
 
-def ingest_wide_files(spark: SparkSession, root: str) -> DataFrame:
+def ingest_wide_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Wide records -> canonical CPT rows, one per record and payer-plan group, stored in bronze."""
     t = tables(spark, root)
     rows = adapters.adapt_wide(t.wide_rows, t.source_files)
-    return store_by_hospital(spark, rows, "bronze_wide", TEXT_SCHEMA)
+    return store_by_hospital(spark, rows, "bronze_wide", TEXT_SCHEMA, target)
 
 
-def ingest_labelled_files(spark: SparkSession, root: str) -> DataFrame:
+def ingest_labelled_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Labelled records -> canonical CPT rows, stored in bronze."""
     t = tables(spark, root)
     rows = adapters.adapt_labelled(t.labelled_rows, t.source_files)
-    return store_by_hospital(spark, rows, "bronze_labelled", TYPED_SCHEMA)
+    return store_by_hospital(spark, rows, "bronze_labelled", TYPED_SCHEMA, target)
 
 
-def ingest_charge_documents(spark: SparkSession, root: str) -> DataFrame:
+def ingest_charge_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Nested documents -> canonical CPT rows, stored in bronze."""
     t = tables(spark, root)
     rows = adapters.adapt_documents(t.documents)
-    return store_by_hospital(spark, rows, "bronze_json", TYPED_SCHEMA)
+    return store_by_hospital(spark, rows, "bronze_json", TYPED_SCHEMA, target)
 
 
-def build_silver_charges(spark: SparkSession, root: str) -> DataFrame:
+def build_silver_charges(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """All five layouts as one typed silver table, stored one folder per hospital."""
     t = tables(spark, root)
-    return store_by_hospital(spark, silver_rows(t), "silver", TYPED_SCHEMA)
+    return store_by_hospital(spark, silver_rows(t), "silver", TYPED_SCHEMA, target)
 
 
 def adapt_wide_single_plan(spark: SparkSession, root: str, plan: str = "Commercial") -> DataFrame:
@@ -77,10 +78,10 @@ def match_form(col) -> F.Column:
 def select_sources(rows: DataFrame, hospitals: DataFrame, key: str = "hospital_key") -> DataFrame:
     """Rows of the hospitals listed in ``hospitals`` (by match form), as a semi join.
 
-    The hospital list has one row per manifest entry; it is broadcast after
-    its size is checked.
+    The hospital list has one row per manifest entry; the planner broadcasts it
+    when it is small.
     """
-    return rows.join(sized_broadcast(hospitals), match_form(rows["hospital_name"]) == hospitals[key], "left_semi")
+    return rows.join(hospitals, match_form(rows["hospital_name"]) == hospitals[key], "left_semi")
 
 
 def source_report(manifest: DataFrame, source_files: DataFrame) -> DataFrame:
@@ -102,11 +103,12 @@ def source_report(manifest: DataFrame, source_files: DataFrame) -> DataFrame:
     )
 
 
-def load_enabled(spark: SparkSession, root: str, out_path: str) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Load silver rows of hospitals whose status is ``loaded`` into ``out_path``.
+def load_enabled(spark: SparkSession, root: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load silver rows of hospitals whose status is ``loaded`` into ``out_path/charges``.
 
-    A layout table that cannot be read is reported in the returned failure
-    list and skipped; the other layouts still load.
+    A layout table that is missing or cannot be read is listed in
+    ``out_path/failures`` and skipped; the other layouts still load. Returns
+    the report by hospital and the failures.
     """
     t = tables(spark, root)
     report = source_report(t.manifest, t.source_files)
@@ -118,19 +120,21 @@ def load_enabled(spark: SparkSession, root: str, out_path: str) -> tuple[DataFra
         "labelled_charge_rows": lambda: adapters.adapt_labelled(t.labelled_rows, t.source_files),
         "charge_documents": lambda: adapters.adapt_documents(t.documents),
     }
-    failures: list[tuple[str, str]] = []
+    parts, failures = new_run_dir(spark, "enabled_parts"), []
     rows = None
     for name, build in builders.items():
         try:
-            part = adapters.type_measures(build())
-            part.schema  # resolves the scan, so a missing table fails here
-        except AnalysisException as exc:
-            failures.append((name, str(exc).splitlines()[0]))
+            select_sources(adapters.type_measures(build()), loaded).select(*SILVER).write.parquet(f"{parts}/{name}")
+        except (PySparkException, Py4JJavaError) as error:
+            failures.append((name, str(error).splitlines()[0]))
             continue
+        part = spark.read.parquet(f"{parts}/{name}")
         rows = part if rows is None else rows.unionByName(part)
     if rows is not None:
-        write_by_source(select_sources(rows, loaded).select(*SILVER), out_path)
-    return report, failures
+        write_by_source(rows, f"{out_path}/charges")
+    failed = spark.createDataFrame(failures, "source_table string, error string")
+    failed.write.mode("overwrite").parquet(f"{out_path}/failures")
+    return report, spark.read.parquet(f"{out_path}/failures")
 
 
 def run_enabled_sources(spark: SparkSession, root: str) -> DataFrame:

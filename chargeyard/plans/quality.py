@@ -139,3 +139,8 @@ def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
         n,
         [F.col("received_at").asc_nulls_last(), F.col("file_id").asc_nulls_last()],
     )
+
+
+def price_consistency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per published file, how many rows hold prices that contradict each other."""
+    return quality.price_contradictions(silver_rows(tables(spark, root)), MEASURES)

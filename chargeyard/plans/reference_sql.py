@@ -1150,8 +1150,63 @@ STRINGIFY_SQL = "SELECT " + ", ".join(
     f"{_double_text(c)} AS {c}" if c in LABELLED_DOUBLES else c for c in LABELLED_COLUMNS
 ) + " FROM labelled_charge_rows"
 
+SETTING_RATIO_SQL = f"""
+WITH h AS (
+  SELECT cpt_code, hospital_name, lower(setting) AS s, avg(standard_charge_gross) AS price FROM ({STAGE_SQL})
+  WHERE cpt_code IS NOT NULL AND standard_charge_gross IS NOT NULL AND lower(setting) IN ('inpatient', 'outpatient')
+  GROUP BY ALL)
+SELECT i.cpt_code, i.price AS avg_inpatient, o.price AS avg_outpatient, i.price / nullif(o.price, 0) AS price_ratio
+FROM (SELECT cpt_code, avg(price) AS price FROM h WHERE s = 'inpatient' GROUP BY 1) i
+JOIN (SELECT cpt_code, avg(price) AS price FROM h WHERE s = 'outpatient' GROUP BY 1) o ON i.cpt_code = o.cpt_code
+"""
+
+
+def _price_level(measure: str) -> str:
+    """Per hospital, the mean ratio to the market and the number of services, for one measure."""
+    return f"""
+SELECT hospital_name, avg(price / market) AS level, count(*) AS n FROM (
+  SELECT *, avg(price) OVER service AS market, count(*) OVER service AS hospitals FROM (
+    SELECT hospital_name, cpt_code, lower(setting) AS s, avg({measure}) AS price FROM stage
+    WHERE cpt_code IS NOT NULL AND {measure} > 0 GROUP BY ALL)
+  WINDOW service AS (PARTITION BY cpt_code, s))
+WHERE hospitals > 1 GROUP BY 1"""
+
+
+PRICE_INDEX_SQL = f"""
+WITH stage AS ({STAGE_SQL})
+SELECT coalesce(g.hospital_name, n.hospital_name) AS hospital_name, g.level AS gross_index, coalesce(g.n, 0) AS n_services,
+       n.level AS negotiated_index, coalesce(n.n, 0) AS n_negotiated_services
+FROM ({_price_level("standard_charge_gross")}) g
+FULL JOIN ({_price_level("standard_charge_negotiated_dollar")}) n
+  ON coalesce('=' || g.hospital_name, '') = coalesce('=' || n.hospital_name, '')
+"""
+
+_CONTRADICTIONS = {
+    "n_cash_above_gross": "standard_charge_discounted_cash > standard_charge_gross",
+    "n_below_min": "standard_charge_negotiated_dollar < standard_charge_min",
+    "n_above_max": "standard_charge_negotiated_dollar > standard_charge_max",
+    "n_min_above_max": "standard_charge_min > standard_charge_max",
+    "n_negative": " OR ".join(f"coalesce({m}, 0) < 0" for m in MEASURES),
+}
+PRICE_CONSISTENCY_SQL = f"""
+SELECT file_path, count(*) AS n_rows, {", ".join(f"count(*) FILTER ({c}) AS {n}" for n, c in _CONTRADICTIONS.items())},
+       count(*) FILTER ({" OR ".join(f"coalesce({c}, false)" for c in _CONTRADICTIONS.values())}) AS n_contradictory
+FROM ({SILVER_SQL}) GROUP BY 1
+"""
+
+LATEST_HOSPITAL_SQL = f"""
+SELECT hospital_name, hospital_location, hospital_street, hospital_city, hospital_state, hospital_zip, last_updated_on, received_at
+FROM ({STAGE_WITH_ARRIVAL_SQL})
+QUALIFY row_number() OVER (PARTITION BY hospital_name ORDER BY last_updated_on DESC NULLS LAST, received_at DESC NULLS LAST,
+  hospital_location NULLS LAST, hospital_street NULLS LAST, hospital_city NULLS LAST, hospital_state NULLS LAST, hospital_zip NULLS LAST) = 1
+"""
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
+    "setting_price_ratio": SETTING_RATIO_SQL,
+    "hospital_price_index": PRICE_INDEX_SQL,
+    "price_consistency_report": PRICE_CONSISTENCY_SQL,
+    "latest_hospital_details": LATEST_HOSPITAL_SQL,
     "ingest_tall_files": TALL_ROWS_SQL,
     "ingest_typed_files": TYPED_ROWS_SQL,
     "ingest_wide_files": WIDE_ROWS_SQL,

@@ -16,11 +16,11 @@ def _stage(spark: SparkSession, root: str) -> DataFrame:
     return materialized_stage(spark, tables(spark, root))
 
 
-def star_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Load the star twice: files received before the cutoff, then all files."""
+def star_state(spark: SparkSession, root: str, target: str | None = None) -> dict[str, DataFrame]:
+    """Load the star at ``target`` (or a fresh folder) twice: files received before the cutoff, then all files."""
     rows = _stage(spark, root)
     early, _ = split_batches(rows)
-    store = TableStore(spark, new_run_dir(spark, "star"))
+    store = TableStore(spark, target or new_run_dir(spark, "star"))
     warehouse.load_star(early.drop("received_at"), store)
     return warehouse.load_star(rows.drop("received_at"), store)
 
@@ -31,9 +31,17 @@ STAR_FACT_COLUMNS = [
 ]
 
 
-def load_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def latest_hospital_details(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One current row per hospital, merged from two arrival batches into ``target`` or a fresh folder."""
+    store = TableStore(spark, target or new_run_dir(spark, "latest"))
+    early, late = split_batches(_stage(spark, root))
+    warehouse.load_latest_hospitals(early, store)
+    return warehouse.load_latest_hospitals(late, store)
+
+
+def load_star_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Incremental star load; returns the final fact with its natural keys."""
-    star = star_state(spark, root)
+    star = star_state(spark, root, target)
     return warehouse.star_facts_with_keys(star).select(*STAR_FACT_COLUMNS)
 
 
@@ -86,22 +94,27 @@ def denormalize_negotiated_rates(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.denormalize_negotiated(two_fact_state(spark, root))
 
 
-def snowflake_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    store = TableStore(spark, new_run_dir(spark, "snowflake"))
+def snowflake_state(spark: SparkSession, root: str, target: str | None = None) -> dict[str, DataFrame]:
+    """Load the snowflake warehouse at ``target``, continuing what is stored there, or in a fresh folder."""
+    store = TableStore(spark, target or new_run_dir(spark, "snowflake"))
     return warehouse.load_snowflake(_stage(spark, root).drop("received_at"), store)
 
 
-def load_snowflake_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Snowflake load that feeds the summaries; returns the fact."""
-    return snowflake_state(spark, root)["fact"]
+def load_snowflake_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Snowflake load that feeds the summaries; returns the fact. A second load into ``target`` adds only new facts."""
+    return snowflake_state(spark, root, target)["fact"]
+
+
+def summarize_warehouse(spark: SparkSession, warehouse_path: str, name: str, target: str) -> DataFrame:
+    """Overwrite one summary table at ``target`` from a loaded snowflake warehouse, without loading anything."""
+    summaries.SUMMARIES[name](warehouse.read_snowflake(TableStore(spark, warehouse_path))).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def _summary(spark: SparkSession, root: str, name: str) -> DataFrame:
-    wh = snowflake_state(spark, root)
-    out = summaries.SUMMARIES[name](wh)
-    path = new_run_dir(spark, f"summary_{name}")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    loaded = new_run_dir(spark, "snowflake")
+    snowflake_state(spark, root, loaded)
+    return summarize_warehouse(spark, loaded, name, new_run_dir(spark, f"summary_{name}"))
 
 
 def hospital_summary(spark: SparkSession, root: str) -> DataFrame:

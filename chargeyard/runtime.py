@@ -1,17 +1,13 @@
-"""Session-level helpers: the shared work folder, path checks and sized broadcasts."""
+"""Session-level helpers: the shared work folder, path checks and versions."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest row count a side may have before it is hinted for broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -48,23 +44,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def stored_size(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder)."""
-    fs, hadoop_path = _hadoop_path(spark, path)
-    return int(fs.getContentSummary(hadoop_path).getLength())
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end; a missing or interrupted one was not."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a completed Parquet table is stored at ``path``.
 
-    Only a missing table counts as absent; a folder without the commit marker
-    is an interrupted write and is reported as an error, not as a first load.
+    Only a missing table counts as absent. A folder without the commit marker is an interrupted write of a table that is
+    not versioned, and is reported as an error, not as a first load.
     """
-    if not path_exists(spark, path):
-        return False
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if is_complete(spark, path):
         return True
-    raise RuntimeError(f"table at {path} has no commit marker; an earlier write did not finish")
+    if path_exists(spark, path):
+        raise RuntimeError(f"table at {path} has no commit marker; an earlier write did not finish")
+    return False
 
 
 def same_path(spark: SparkSession, a: str, b: str) -> bool:
@@ -74,15 +69,6 @@ def same_path(spark: SparkSession, a: str, b: str) -> bool:
     return str(fs_a.makeQualified(pa)) == str(fs_b.makeQualified(pb))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count runs once on the (column-pruned) side.  Beyond the bound the
-    join is left to the planner, which shuffles both sides.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def list_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
     """Sorted numbers of the ``v=<n>`` sub-folders of ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):

@@ -87,23 +87,6 @@ TYPED_HEADER = [
     "standard_charge_methodology", "standard_charge_min", "standard_charge_max",
 ]
 
-# Published header of the labelled layout.
-LABELLED_HEADER = [
-    "Description", "Code", "Code Type", "Setting", "Payer Name", "Plan Name",
-    "Gross Charge", "Standard Charge", "Charge %", "Methodology", "Min Charge", "Max Charge",
-]
-
-# Typed-layout columns published as doubles.
-TYPED_DOUBLES = [
-    "standard_charge_gross",
-    "standard_charge_discounted_cash",
-    "standard_charge_negotiated_dollar",
-    "standard_charge_negotiated_percentage",
-    "estimated_amount",
-    "standard_charge_min",
-    "standard_charge_max",
-]
-
 # Tall-layout measure columns: (published header, row-table column, canonical name).
 TALL_MEASURES = [
     ("standard_charge|gross", "standard_charge_gross", "standard_charge_gross"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,16 @@ def rewrite_table(
     return spark.read.format(fmt).load(dst)
 
 
+def folder_value(key: Column) -> Column:
+    """The folder value of a key. Spark stores an empty text and NULL in one folder, so texts get a mark in front."""
+    return F.concat(F.lit("_"), key.cast("string"))
+
+
+def folder_key(value: Column) -> Column:
+    """The key that :func:`folder_value` stored."""
+    return F.substring(value, 2, 2**31 - 1)
+
+
 def write_by_source(
     df: DataFrame,
     root: str,
@@ -63,15 +73,15 @@ def write_by_source(
 ) -> None:
     """Store one folder per value of ``key``, replacing only the folders in ``df``.
 
-    ``partition_col`` is a copy of ``key`` used as the folder column, so the
-    key itself stays a typed data column.  Dynamic partition overwrite leaves
+    ``partition_col`` is made from ``key`` and used as the folder column, so the
+    key itself stays a typed data column. NULL and empty keys have folders of their own.  Dynamic partition overwrite leaves
     folders of other hospitals alone.  The ``rebalance`` hint clusters rows by
     hospital so each folder gets a few well-sized files instead of one file
     per task, and adaptive execution splits a hospital holding a large share
     of all rows over several tasks instead of one hot task.
     """
     (
-        df.withColumn(partition_col, F.col(key))
+        df.withColumn(partition_col, folder_value(F.col(key)))
         .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -94,4 +104,5 @@ def read_by_source(
     numbers or dates are not re-typed by partition inference.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(partition_col, T.StringType())])
-    return spark.read.schema(full).format(fmt).load(root)
+    stored = spark.read.schema(full).format(fmt).load(root)
+    return stored.withColumn(partition_col, folder_key(F.col(partition_col)))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeyard.runtime import stored_size
 from chargeyard.schemas import DOCUMENT
 
 
@@ -30,38 +28,11 @@ def read_charge_json(spark: SparkSession, paths) -> DataFrame:
     return spark.read.schema(DOCUMENT).option("multiLine", True).json(paths)
 
 
-# Tables smaller than this are cheap enough to scan in few tasks.
-SPREAD_MIN_BYTES = 2 << 20
-
-
-def spread_small_scan(df: DataFrame, stored_bytes: Callable[[], int] | None = None) -> DataFrame:
-    """Spread a sizeable scan that yields fewer partitions than half the cluster's cores.
-
-    A table stored as a few large row groups is read by a few tasks, and
-    every narrow step after the scan would run on them alone.  Such a scan
-    is redistributed round-robin over the default parallelism.  A scan that
-    is already split (the normal case for large inputs) is left as it is, so
-    big tables are never shuffled for this; nor are tables under
-    ``SPREAD_MIN_BYTES`` on disk (``stored_bytes`` is asked only for
-    under-split scans), where the shuffle would cost more than it saves.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() * 2 >= cores:
-        return df
-    if stored_bytes is not None and stored_bytes() < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
-
-
-ROW_TABLES = ("tall_charge_rows", "typed_charge_rows", "wide_charge_rows", "labelled_charge_rows")
-
-
 class ChargeTables:
     """The landing-zone tables stored as Parquet under one folder.
 
     ``root/<name>.parquet`` holds table ``name``.  Each property is a lazy
-    scan, so column pruning and filters reach the Parquet reader.  Record
-    tables whose scan is split into too few tasks are spread first.
+    scan, so column pruning and filters reach the Parquet reader.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -72,10 +43,7 @@ class ChargeTables:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        df = self.scan(name)
-        if name not in ROW_TABLES:
-            return df
-        return spread_small_scan(df, lambda: stored_size(self.spark, f"{self.root}/{name}.parquet"))
+        return self.scan(name)
 
     @cached_property
     def manifest(self) -> DataFrame:

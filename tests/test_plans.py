@@ -31,14 +31,3 @@ def test_dense_numbering_has_no_single_partition_window_over_rows(spark, small_r
     plan = _plan(df)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
-
-def test_spread_only_under_split_sizeable_scans(spark):
-    from chargeyard.sources.tables import SPREAD_MIN_BYTES, spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    split = spark.range(0, 1000, numPartitions=cores)
-    assert spread_small_scan(split, lambda: SPREAD_MIN_BYTES * 10) is split
-    single = spark.range(0, 1000, numPartitions=1)
-    assert spread_small_scan(single, lambda: SPREAD_MIN_BYTES - 1) is single
-    if cores >= 2:
-        assert spread_small_scan(single, lambda: SPREAD_MIN_BYTES * 10).rdd.getNumPartitions() == cores
