@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from tests.support import data_dir
 
+# Python workers import the library too, whatever folder the tests are started from.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def spark():
