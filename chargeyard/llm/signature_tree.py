@@ -1,6 +1,6 @@
 """Signature trees: find the similar pairs among sets from bitmaps and sizes, without comparing all of them.
 
-Every set has a bitmap with a bit for each of its hashed tokens. A node covers neighbours in order of size and holds the
+Every set has a bitmap with a bit for each of its hashed tokens, at least twice as long as the set is large. A node covers neighbours in order of size and holds the
 OR of their bitmaps and their range of sizes. A set meets a node only if sizes allow enough overlap and if few enough of
 the set's bits are missing from the node's bitmap: each missing bit stands for a token that nothing below the node has.
 """
@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import numpy as np
 
-WORDS = 32
 FANOUT = 16
 
 
 def signature(tokens: np.ndarray) -> bytes:
-    """The bitmap of a set of 64-bit hashed tokens."""
-    bits = np.zeros(64 * WORDS, bool)
-    bits[(tokens >> np.uint64(20)).astype(np.int64) % (64 * WORDS)] = True
+    """The bitmap of a set of 64-bit hashed tokens; its length is a power of two."""
+    bits = np.zeros(1 << max(7, (2 * len(tokens) - 1).bit_length()), bool)
+    bits[(tokens >> np.uint64(20)).astype(np.int64) % len(bits)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def _folded(bitmap: bytes, size: int) -> np.ndarray:
+    """A bitmap of ``size`` bytes: the OR of a longer one's parts is the bitmap that this length would have given."""
+    return np.bitwise_or.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def enough(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether an overlap reaches ``percent`` of the union, given the sum of both sizes."""
     return (100 + percent) * overlap >= percent * sizes
@@ -66,7 +70,19 @@ class SignatureTree:
         return left, right
 
 
-def link(ids: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, sides: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+def link(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], sides: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links among sets, found apart for each length of bitmap; sets little larger than such a class join it folded."""
+    lengths, links = np.array([len(b) for b in bitmaps]), []
+    for length in np.unique(lengths).tolist():
+        own = lengths == length
+        rows = np.flatnonzero(own | ((lengths == 2 * length) & (percent * sizes <= 100 * sizes[own].max())))
+        if len(rows) > 1:
+            folded = np.stack([_folded(bitmaps[i], length) for i in rows])
+            links += _link_class(ids[rows], sizes[rows], folded, sides[rows], percent, sets and [sets[i] for i in rows])
+    return links
+
+
+def _link_class(ids: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, sides: np.ndarray, percent: int, sets: list[np.ndarray] | None) -> list[tuple[int, int]]:
     """Link similar sets and return (id, smallest id of its linked group) for all but the smallest ones.
 
     Sets on different ``sides`` are compared, or all of them if there is but one side. With ``sets`` a link needs the

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeyard.llm.components import components
-from chargeyard.llm.signature_tree import WORDS, link, signature
+from chargeyard.llm.signature_tree import link, signature
 from chargeyard.llm.words import WordHasher, shingles, text_slices
 from chargeyard.runtime import new_run_dir
 
 BLOCK = 4096
 TEXT_BLOCK = 2048
+ID_SLOTS = 1 << 20
 _LINKS = "node long, other long"
 
 
@@ -117,10 +118,10 @@ def _likely(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in _whole_groups(batches):
             docs, sides, sizes = (table.column(c).to_numpy() for c in ("doc_id", "side", "n_shingles"))
-            bitmaps = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(-1, WORDS)
+            bitmaps = table.column("bitmap").to_pylist()
             links: list[tuple[int, int]] = []
             for first, end in zip(bounds[:-1], bounds[1:], strict=True):
-                if end - first > 1 and 100 * sizes[first:end].max() >= percent * sizes[first:end].min():
+                if end - first > 1:
                     links += link(docs[first:end], sizes[first:end], bitmaps[first:end], sides[first:end], percent)
             yield _link_batch(links)
 
@@ -138,14 +139,30 @@ def _certain(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 group = table.slice(first, end - first)
                 texts = pc.fill_null(group.column("text"), "").cast(pa.large_string()).combine_chunks()
                 sets = [s for _, part in text_slices(texts) for s in shingles(*hasher(part))]
-                bitmaps = np.frombuffer(b"".join(map(signature, sets)), np.uint64).reshape(-1, WORDS)
                 sizes = np.array([len(s) for s in sets])
-                links += link(group.column("doc_id").to_numpy(), sizes, bitmaps, group.column("side").to_numpy(), percent, sets)
+                links += link(group.column("doc_id").to_numpy(), sizes, list(map(signature, sets)), group.column("side").to_numpy(), percent, sets)
             yield _link_batch(links)
 
     return certain
 
 
+def _present(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Texts of the given documents and a few others, by a bitmap of hashed ids whose size is fixed.
+
+    It spares the following join from shuffling all texts.
+    """
+    slots = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    marked = np.zeros(ID_SLOTS, bool)
+    marked[slots] = True
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked[batch.column(2).to_numpy()]))
+
+    slotted = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot"))
+    return slotted.mapInArrow(kept, "doc_id long, text string, slot long").drop("slot")
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
     return rows.repartition("meeting", "low", "high").sortWithinPartitions("meeting", "low", "high")
 
@@ -176,7 +193,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame, percent: int =
 
     groups = likely.select(F.col("component").alias("meeting"), F.col("node").alias("doc_id"))
     groups = groups.union(likely.select("component", "component").distinct())
-    close = _in_blocks(groups, TEXT_BLOCK).join(texts, "doc_id").select("meeting", "low", "high", "doc_id", "side", "text")
+    close = _in_blocks(groups, TEXT_BLOCK).join(_present(texts, groups), "doc_id").select("meeting", "low", "high", "doc_id", "side", "text")
     linked = components(spark, _grouped(close).mapInArrow(_certain(percent), _LINKS), f"{folder}/linked")
 
     found = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select(*name, F.coalesce("component", "first").alias("component_id"))
