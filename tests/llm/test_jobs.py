@@ -137,6 +137,17 @@ def test_leaks_and_reworded_passages(spark):
     assert find_leaks(documents, index_benchmark(documents, benchmark.limit(0))).count() == 0
 
 
+def test_every_passage_of_a_large_benchmark_is_found(spark):
+    items = [_words(10_000 + i, 30) for i in range(1100)] + [_words(9_999, 400)]
+    texts = [[*_words(i, 40), *item[-40:], *_words(5_000 + i, 40)] for i, item in enumerate(items)]
+    texts[-1] = items[-1]
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    index = index_benchmark(documents, benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(documents, index).collect()) == [(i, i) for i in range(len(items))]
+    assert drop_leaks(documents, index).count() == 0
+
+
 def test_scores_cover_every_document(spark):
     documents = _documents(spark)
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 9)], LABELS)
