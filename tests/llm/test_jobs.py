@@ -148,6 +148,14 @@ def test_every_passage_of_a_large_benchmark_is_found(spark):
     assert drop_leaks(documents, index).count() == 0
 
 
+def test_a_passage_in_a_third_of_all_documents_is_found(spark):
+    item = _words(999, 30)
+    texts = [[*_words(i, 50 + i % 40), *(item if i % 3 == 0 else []), *_words(1_000 + i, 60)] for i in range(300)]
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    index = index_benchmark(documents, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in find_leaks(documents, index).collect()) == list(range(0, 300, 3))
+
+
 def test_scores_cover_every_document(spark):
     documents = _documents(spark)
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 9)], LABELS)
