@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -43,10 +44,11 @@ class WordEncoder(dict):
     def _learn(self, words: set[str]) -> None:
         """Words of ASCII letters skip normalising. Other plain words are encoded together as one text.
 
-        A final mark is encoded apart from its word, as the vocabulary does.
+        A final mark is encoded apart from its word, as the vocabulary does if the normalised word ends in a letter. Some
+        letters, such as a capital dotted I, leave a combining sign there, which belongs together with the mark.
         """
         known, pack, tokenize = self, self.pack, self.tokenizer.model.tokenize
-        marked = [word for word in words if word[-1:] in MARKS and word[:-1].isalpha()]
+        marked = [word for word in words if word[-1:] in MARKS and word[:-1].isalpha() and normalize("NFC", word[:-1]).lower()[-1].isalpha()]
         parts = words.union(word[:-1] for word in marked).difference(marked)
         foreign, rest = [], []
         for word in parts:
