@@ -26,7 +26,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"://[^\s<>\"']+")
-_ACCOUNT = re.compile(r"(?i)(?: (?:number|no\.?|nr\.?))?[ :#=]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){10,30}|[0-9](?:[ -]?[0-9]){6,17})(?![A-Z0-9])")
+_ACCOUNT = re.compile(r"(?ai)(?: (?:number|no\.?|nr\.?))?[ :#=]{1,3}(?:([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){10,30})|([0-9](?:[ -]?[0-9]){6,17})(?![A-Z0-9]))")
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 @lru_cache(maxsize=1)
@@ -48,6 +58,18 @@ def _iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _iban_end(text: str, start: int, last: int) -> int | None:
+    """Where the IBAN from ``start`` ends, at ``last`` or before: at its country's length, or else at the first word end that fits."""
+    ends, whole = [], ""
+    for end in range(start + 1, last + 1):
+        if text[end - 1] != " ":
+            whole += text[end - 1]
+            after = text[end: end + 1]
+            if len(whole) >= 14 and not (after.isascii() and after.isalnum()):
+                ends.append((len(whole) != _IBAN_LENGTHS.get(whole[:2].upper()), end, whole))
+    return next((end for _, end, whole in sorted(ends) if _iban(whole)), None)
+
+
 def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
     for found in _IP.finditer(text, start, end):
         if all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in found[0].split(".")):
@@ -92,8 +114,11 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
                 spans.append((start, 4, url_end))
         else:
             number = _ACCOUNT.match(text, at + 1)
-            if number and (number[1][0].isdigit() or _iban(number[1].replace(" ", "").upper())):
-                spans.append((number.start(1), 5, number.end(1)))
+            if number:
+                start = number.start(number.lastindex)
+                end = number.end(2) if number[2] else _iban_end(text, start, number.end(1))
+                if end:
+                    spans.append((start, 5, end))
     return sorted(set(spans))
 
 
