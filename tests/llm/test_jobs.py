@@ -144,6 +144,7 @@ def test_every_passage_of_a_large_benchmark_is_found(spark):
     documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     index = index_benchmark(documents, benchmark)
+    assert len(index.blocks) == 5
     assert sorted((r.doc_id, r.item_id) for r in find_leaks(documents, index).collect()) == [(i, i) for i in range(len(items))]
     assert drop_leaks(documents, index).count() == 0
 
