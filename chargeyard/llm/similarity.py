@@ -204,8 +204,11 @@ def similar_documents(spark: SparkSession, documents: DataFrame, percent: int =
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group of linked ones, the one with the smallest id, with all its columns.
 
-    Of rows that share an id one stays. Documents without words all stay.
+    Of rows that share an id one stays. Documents without words all stay, and so do those whose id is NULL: they are
+    compared with nothing.
     """
-    links = similar_documents(spark, documents, percent)
+    named = documents.where(F.col("doc_id").isNotNull())
+    links = similar_documents(spark, named, percent)
     first = links.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*documents.columns).union(documents.where(F.col("doc_id").isNull()))

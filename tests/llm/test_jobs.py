@@ -48,6 +48,13 @@ def test_similar_documents(spark):
     assert similar_documents(spark, _no_documents(spark)).count() == 0
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")]
+    documents = spark.createDataFrame([(i, text, "en", "a", 0.5, "x") for i, text in rows], SCHEMA)
+    kept = drop_near_duplicates(spark, documents)
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1] and kept.columns == documents.columns
+
+
 def test_links_equal_comparing_all_pairs(spark):
     random_numbers, rows = np.random.default_rng(5), []
     for group in range(12):
