@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chargeyard.runtime import new_run_dir
 
 SCALE = 256
-LARGEST = 1 << 24
+LARGEST = 1 << 62
 TOGETHER = 6
 
 
@@ -115,13 +115,17 @@ class SlicedBlock:
 def quantised(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Rows that take part and their components as ``floor(256 * x)``; shorter vectors are filled up with zeros.
 
-    Vectors that are NULL or hold NULL, a non-finite component or one beyond 2**24 after scaling take no part.
+    Vectors that are NULL or hold NULL or a non-finite component take no part. A component of 2**62 or more after scaling
+    is an error, as its scores leave the range of a long.
     """
     rows, vectors = [], []
     for i, vector in enumerate(column.to_pylist()):
         if vector is not None and None not in vector:
-            scaled = np.floor(SCALE * np.array(vector, np.float64))
-            if (np.abs(scaled) < LARGEST).all():
+            exact = np.array(vector, np.float64)
+            if np.isfinite(exact).all():
+                scaled = np.floor(SCALE * exact)
+                if (np.abs(scaled) >= LARGEST).any():
+                    raise OverflowError("a vector's component is too large for scores in the range of a long")
                 rows.append(i)
                 vectors.append(scaled.astype(np.int64))
     out = np.zeros((len(rows), max(map(len, vectors), default=0)), np.int64)
