@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeyard.llm import archives, decontamination, mixing, personal_data, quality, similarity, token_files, top_k, toxicity
+from chargeyard.llm import archives, collocations, decontamination, mixing, personal_data, quality, ranked_search, similarity, token_files, top_k, toxicity
 from chargeyard.llm.encoding import default_tokenizer
 from chargeyard.llm.training import held_out
 from chargeyard.runtime import new_run_dir
@@ -74,3 +74,13 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark passages, with the passage and how well it matches."""
     documents = _table(spark, root, "documents")
     return decontamination.find_leaks(documents, decontamination.index_benchmark(documents, _table(spark, root, "benchmark")))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The best collocations of each language."""
+    return collocations.collocations(spark, _table(spark, root, "documents"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_search.ranked_search(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -20,7 +20,7 @@ _BASE = 0x9E3779B97F4A7C15
 _PIECE = 1 << 19
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
     return h ^ (h >> np.uint64(29))
@@ -52,6 +52,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]: bounds[-1]], bounds - bounds[0]
 
 
+def find_words(gap: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every run of bytes outside ``gap``; no run crosses the border between two texts."""
+    opens, closes = np.ones(len(gap), bool), np.ones(len(gap), bool)
+    opens[1:] = gap[:-1]
+    closes[:-1] = gap[1:]
+    inner = bounds[(bounds > 0) & (bounds < len(gap))]
+    opens[inner] = True
+    closes[inner - 1] = True
+    return np.flatnonzero(opens & ~gap), np.flatnonzero(closes & ~gap) + 1
+
+
 class WordHasher:
     """64-bit hashes of the words of texts, A-Z lower-cased; words are runs of bytes outside ``separators``.
 
@@ -75,17 +86,11 @@ class WordHasher:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All words' hashes in order, and each text's first word with the total at the end."""
         data, bounds = text_bytes(texts)
-        size = len(data)
-        gap = self.separates[data]
-        if not size or gap.all():
-            return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-        opens, closes = np.ones(size, bool), np.ones(size, bool)
-        opens[1:] = gap[:-1]
-        closes[:-1] = gap[1:]
-        inner = bounds[(bounds > 0) & (bounds < size)]
-        opens[inner] = True
-        closes[inner - 1] = True
-        starts, ends = np.flatnonzero(opens & ~gap), np.flatnonzero(closes & ~gap) + 1
+        starts, ends = find_words(self.separates[data], bounds)
+        return self.hashes(data, starts, ends), np.searchsorted(starts, bounds)
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each word of ``data``, given in order by its first byte and its end."""
         hashes = np.empty(len(starts), np.uint64)
         word = 0
         while word < len(starts):
@@ -101,7 +106,7 @@ class WordHasher:
                 end = np.minimum(end, begin + self.stem)
             hashes[word:last] = (sums[end] - sums[begin]) * self.inverses[begin]
             word = last
-        return _mixed(hashes), np.searchsorted(starts, bounds)
+        return mixed(hashes)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[np.ndarray]:
@@ -112,7 +117,7 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[np.
     count = max(0, len(hashes) - width + 1)
     joined = np.full(count, width, np.uint64)
     for k in range(width):
-        joined = _mixed(joined * np.uint64(_BASE) + hashes[k: k + count])
+        joined = mixed(joined * np.uint64(_BASE) + hashes[k: k + count])
     out = []
     for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if end - first >= width:
@@ -120,7 +125,7 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[np.
         elif end > first:
             short = np.full(1, end - first, np.uint64)
             for h in hashes[first:end]:
-                short = _mixed(short * np.uint64(_BASE) + h)
+                short = mixed(short * np.uint64(_BASE) + h)
             out.append(short)
         else:
             out.append(np.zeros(0, np.uint64))
