@@ -1,4 +1,4 @@
-"""Raw published files -> tall charge rows, preambles and rejected records."""
+"""Raw published files -> tall charge rows, documents, and the price summary made from them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeyard.operators import adapters, cleaning
 from chargeyard.operators.reshape import ATTRIBUTES, cell, payer_groups
+from chargeyard.operators.warehouse import TableStore, load_snowflake
+from chargeyard.plans.common import STAGE_COLUMNS
+from chargeyard.plans.warehousing import summarize_warehouse
 from chargeyard.runtime import new_run_dir
 from chargeyard.sinks import read_by_source, write_by_source
 from chargeyard.sources.csv_files import file_preambles, parse_records
+from chargeyard.sources.csv_records import read_records
+from chargeyard.sources.json_files import document_fields, parse_documents
 
 IDENTITY = ["hospital_name", "hospital_location", "last_updated_on"]
 CODES = [f"code_{i}{part}" for i in range(1, 5) for part in ("", "_type")]
@@ -54,19 +60,14 @@ def tall_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.select("file_path", *[value.alias(c) for value, c in zip(picked, TALL, strict=True)]), rejects
 
 
-def ingest_published_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Load the published CSV files of ``root`` into ``target``: tall rows by hospital, preambles and rejected records.
+def load_csv_records(records: DataFrame, target: str) -> DataFrame:
+    """Store parsed CSV records below ``target`` as ``tall`` rows by hospital, ``preambles`` and ``rejects``; returns the tall rows.
 
-    ``target`` keeps the tables ``tall``, ``preambles`` and ``rejects``; a rerun on it replaces what it stored before.
-    Without it a fresh folder is used. Returns the stored tall rows.
+    A rerun replaces the preambles, the rejects and the hospitals that the records bring.
     """
-    work = new_run_dir(spark, "published_csv")
-    target = target or f"{work}/layer"
-    files = spark.read.parquet(f"{root}/published_files.parquet").filter(F.col("file_path").endswith(".csv"))
-    parse_records(files).write.parquet(f"{work}/records")
-    records = spark.read.parquet(f"{work}/records")
-    preambles = file_preambles(records)
-    preambles.write.mode("overwrite").parquet(f"{target}/preambles")
+    spark = records.sparkSession
+    file_preambles(records).write.mode("overwrite").parquet(f"{target}/preambles")
+    preambles = spark.read.parquet(f"{target}/preambles")
     rows, rejects = tall_records(records)
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")
     identity = preambles.select("file_path", *[F.col("metadata")[c].alias(c) for c in IDENTITY])
@@ -74,3 +75,60 @@ def ingest_published_csv(spark: SparkSession, root: str, target: str | None = No
     write_by_source(rows.join(identity, "file_path", "left").select(*columns), f"{target}/tall")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return read_by_source(spark, f"{target}/tall", schema).select(*columns)
+
+
+def load_csv_files(spark: SparkSession, paths, target: str) -> DataFrame:
+    """Load the published CSV files at ``paths`` into ``target``, large files by many tasks each."""
+    return load_csv_records(read_records(spark, paths), target)
+
+
+def _published(spark: SparkSession, root: str, ending: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/published_files.parquet").filter(F.col("file_path").endswith(ending))
+
+
+def ingest_published_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the published CSV files of ``root`` into ``target``: tall rows by hospital, preambles and rejected records.
+
+    ``target`` keeps the tables ``tall``, ``preambles`` and ``rejects``; a rerun on it replaces what it stored before.
+    Without it a fresh folder is used. Returns the stored tall rows.
+    """
+    work = new_run_dir(spark, "published_csv")
+    parse_records(_published(spark, root, ".csv")).write.parquet(f"{work}/records")
+    return load_csv_records(spark.read.parquet(f"{work}/records"), target or f"{work}/layer")
+
+
+def refresh_prices_from_published_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The whole way from published CSV and JSON texts to the price summary by hospital.
+
+    ``target`` (or a fresh folder) keeps every layer: ``csv``, ``silver``, ``stage``, one version of the ``warehouse`` for
+    each run, the ``unreadable`` files with the reason, and the ``hospital_summary``, which is returned. Everything is
+    made from the files given, so what is stored equals a first run. A file that can't be read stops nothing.
+    """
+    work = new_run_dir(spark, "published_prices")
+    target = target or f"{work}/prices"
+    parse_records(_published(spark, root, ".csv")).write.parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    parse_documents(_published(spark, root, ".json")).write.parquet(f"{work}/documents")
+    parsed = spark.read.parquet(f"{work}/documents")
+
+    headers = records.where("record_no = 2").select("file_path")
+    no_header = _published(spark, root, ".csv").select("file_path").join(headers, "file_path", "left_anti").withColumn("reason", F.lit("no column header"))
+    cut_off = parsed.where("document is null").select("file_path", F.lit("not one complete JSON document").alias("reason"))
+    no_header.unionByName(cut_off).write.mode("overwrite").parquet(f"{target}/unreadable")
+
+    load_csv_records(records, f"{target}/csv")
+    tall = read_by_source(spark, f"{target}/csv/tall", T.StructType([T.StructField(c, T.StringType()) for c in ["file_path", *IDENTITY, *TALL]]))
+    identity = spark.read.parquet(f"{target}/csv/preambles").select("file_path", *[F.col("metadata")[c].alias(c) for c in IDENTITY])
+    documents = parsed.where("document is not null").select("file_path", "document.*")
+    charges = adapters.type_measures(adapters.adapt_tall(tall.drop(*IDENTITY), identity)).unionByName(adapters.type_measures(adapters.adapt_documents(documents)))
+    charges.write.mode("overwrite").parquet(f"{target}/silver")
+    cleaning.clean_current(spark.read.parquet(f"{target}/silver")).select(*STAGE_COLUMNS).write.mode("overwrite").parquet(f"{target}/stage")
+
+    loaded = TableStore(spark, target).next_version("warehouse")
+    load_snowflake(spark.read.parquet(f"{target}/stage"), TableStore(spark, loaded))
+    return summarize_warehouse(spark, loaded, "hospital_summary", f"{target}/hospital_summary")
+
+
+def report_document_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """The published JSON files of ``root``: fields that are missing, unknown or of another type than expected."""
+    return document_fields(_published(spark, root, ".json"))

@@ -1,109 +1,76 @@
 """Readers for published standard-charge CSV files.
 
 A published file starts with two metadata records (field names, then values), the column header is the third record, and
-data follows. Cells may be quoted and hold commas, doubled quotes and line breaks, so where a record starts is known only
-from reading the file from its start: each file is read by one task, which streams its records. Every file is read with
-its own header and width, however wide it is.
+data follows. Every file is read with its own header and width, however wide it is; :mod:`chargeyard.sources.csv_records`
+cuts files of any size into records.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeyard.functions.numbers import parse_decimal
+from chargeyard.runtime import new_run_dir
+from chargeyard.sources.csv_records import RECORD, RECORDS_PER_BATCH, parse_text, read_records
 
-RECORDS_PER_BATCH = 5000
-_MAX_CELL = 2**31 - 1
-
-
-def published_text(spark: SparkSession, paths) -> DataFrame:
-    """Whole files as text: ``file_path`` and ``content``."""
-    return spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
-
-
-def _records(content: str | None) -> Iterator[list[str | None]]:
-    """The file's records in order; empty lines and a byte order mark do not count, and empty cells are NULL."""
-    csv.field_size_limit(_MAX_CELL)
-    for cells in csv.reader(io.StringIO((content or "").removeprefix("﻿"), newline="")):
-        if cells:
-            yield [cell or None for cell in cells]
 
+def parse_records(files: DataFrame) -> DataFrame:
+    """Every record of whole files held in a column (``file_path``, ``content``): its 0-based ``record_no`` and its ``cells``.
 
-def _each_record(files: DataFrame, rows_of: Callable[[Iterator[list[str | None]]], Iterator[tuple]], schema: T.StructType) -> DataFrame:
-    """What ``rows_of`` makes of every file's records, after the file's path."""
-    full = T.StructType([T.StructField("file_path", T.StringType()), *schema.fields])
-    names = full.names
+    A value is parsed by one task. Files that lie in a folder are better read by :func:`read_records`, which splits them.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.string(), *(arrow_type(f.dataType) for f in schema.fields)]
         for batch in batches:
-            for path, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held: list[tuple] = []
-                for row in rows_of(_records(content)):
-                    held.append((path, *row))
+            for i in range(batch.num_rows):
+                path, held, number = batch.column(0)[i].as_py(), [], 0
+                for cells in parse_text(batch.column(1)[i].as_py()):
+                    held.append(cells)
                     if len(held) == RECORDS_PER_BATCH:
-                        yield _batch(held, kinds, names)
-                        held = []
+                        yield _numbered(path, number, held)
+                        number, held = number + len(held), []
                 if held:
-                    yield _batch(held, kinds, names)
-
-    return files.select("file_path", "content").mapInArrow(parse, full)
-
+                    yield _numbered(path, number, held)
 
-def arrow_type(kind: T.DataType) -> pa.DataType:
-    """The Arrow type of the few column types that records have."""
-    if isinstance(kind, T.ArrayType):
-        return pa.list_(pa.string())
-    return pa.int64() if isinstance(kind, T.LongType) else pa.string()
+    return files.select("file_path", "content").mapInArrow(parse, RECORD)
 
 
-def _batch(rows: list[tuple], kinds: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-
-
-def parse_records(files: DataFrame) -> DataFrame:
-    """Every record of ``files`` (``file_path``, ``content``): its 0-based ``record_no`` and its ``cells``."""
-    schema = T.StructType([T.StructField("record_no", T.LongType()), T.StructField("cells", T.ArrayType(T.StringType()))])
-    return _each_record(files, enumerate, schema)
+def _numbered(path: str, first: int, records: list[list[str | None]]) -> pa.RecordBatch:
+    columns = [pa.array([path] * len(records), pa.string()), pa.array(range(first, first + len(records)), pa.int64()), pa.array(records, pa.list_(pa.string()))]
+    return pa.RecordBatch.from_arrays(columns, ["file_path", "record_no", "cells"])
 
 
 def read_preamble_records(spark: SparkSession, paths, n: int = 3) -> DataFrame:
     """The first ``n`` records of every file: ``file_path``, ``record_no`` (0-based), ``cells``."""
-    return parse_records(published_text(spark, paths)).filter(F.col("record_no") < n)
+    return read_records(spark, paths).filter(F.col("record_no") < n)
 
 
-def _text_columns(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+def _cell(position: Column) -> Column:
+    return F.try_element_at("cells", F.nullif(position, F.lit(0)).cast("int"))
 
 
 def read_preamble_csv(spark: SparkSession, paths, header_record: int = 2, columns: Sequence[str] | None = None) -> DataFrame:
     """Data records of files whose header is record ``header_record``, all text.
 
     Returns ``file_path`` plus one string column per name in ``columns`` (published header text; absent in a file gives
-    NULL). Without ``columns`` every name in any header becomes a column, which takes one more pass to list them.
+    NULL). Without ``columns`` every name in any header becomes a column.
     """
-    files = published_text(spark, paths)
+    records = read_records(spark, paths)
+    # Stored apart, the headers' size is known: one row per file.
+    folder = new_run_dir(spark, "csv_headers")
+    records.filter(F.col("record_no") == header_record).select("file_path", F.col("cells").alias("header")).write.parquet(folder)
+    headers = spark.read.parquet(folder)
     if columns is None:
-        headers = parse_records(files).filter(F.col("record_no") == header_record)
-        names = headers.select(F.explode("cells").alias("name")).where("name is not null").distinct()
+        names = headers.select(F.explode("header").alias("name")).where("name is not null").distinct()
         columns = sorted(row.name for row in names.collect())
-
-    def named(records: Iterator[list[str | None]]) -> Iterator[tuple]:
-        places: list[int | None] = []
-        for number, cells in enumerate(records):
-            if number == header_record:
-                places = [cells.index(name) if name in cells else None for name in columns]
-            elif number > header_record:
-                yield tuple(cells[i] if i is not None and i < len(cells) else None for i in places)
-
-    return _each_record(files, named, _text_columns(columns))
+    places = headers.select("file_path", F.array(*[F.coalesce(F.array_position("header", F.lit(name)), F.lit(0)) for name in columns]).alias("places"))
+    data = records.filter(F.col("record_no") > header_record).join(places, "file_path")
+    return data.select("file_path", *[_cell(F.col("places")[i]).alias(name) for i, name in enumerate(columns)])
 
 
 def read_csv_skip_lines(spark: SparkSession, paths, n: int, infer: bool = False) -> DataFrame:
@@ -121,13 +88,8 @@ def read_csv_skip_lines(spark: SparkSession, paths, n: int, infer: bool = False)
 
 def read_csv_positional(spark: SparkSession, paths, names: Sequence[str], skip: int = 3) -> DataFrame:
     """Ignore each file's header and name its first ``len(names)`` cells by position."""
-
-    def placed(records: Iterator[list[str | None]]) -> Iterator[tuple]:
-        for number, cells in enumerate(records):
-            if number >= skip:
-                yield tuple(cells[i] if i < len(cells) else None for i in range(len(names)))
-
-    return _each_record(published_text(spark, paths), placed, _text_columns(names))
+    data = read_records(spark, paths).filter(F.col("record_no") >= skip)
+    return data.select("file_path", *[_cell(F.lit(i + 1)).alias(name) for i, name in enumerate(names)])
 
 
 def read_csv_typed(spark: SparkSession, paths, schema: T.StructType, skip: int = 3) -> DataFrame:
@@ -157,4 +119,4 @@ def file_preambles(records: DataFrame) -> DataFrame:
 
 def read_file_preamble(spark: SparkSession, paths) -> DataFrame:
     """One row per file from its two metadata records: ``file_path`` and a map from name to value."""
-    return file_preambles(parse_records(published_text(spark, paths)))
+    return file_preambles(read_records(spark, paths))

@@ -97,7 +97,9 @@ def test_jobs_continue_on_a_lasting_target(spark, small_root, scratch_dir):
 
 def test_unreadable_sources_are_listed_and_the_rest_loads(spark, small_root, scratch_dir):
     root = f"{scratch_dir}/landing"
-    shutil.copytree(small_root, root)
+    os.makedirs(root)
+    for name in os.listdir(small_root):
+        shutil.copyfile(f"{small_root}/{name}", f"{root}/{name}")
     with open(f"{root}/labelled_charge_rows.parquet", "wb") as f:
         f.write(b"not a table, made up for the test")
     os.rename(f"{root}/typed_charge_rows.parquet", f"{root}/typed_charge_rows.gone")
