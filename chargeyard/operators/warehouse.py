@@ -25,8 +25,9 @@ from chargeyard.operators.keys import (
     resolve_keys,
     stored_max,
 )
-from chargeyard.runtime import is_complete, list_versions, table_exists
+from chargeyard.runtime import checkpoint_root, is_complete, list_versions, table_exists
 from chargeyard.schemas import PRICE_COLUMNS
+from chargeyard.sinks.buckets import BucketedTable
 
 
 class TableStore:
@@ -102,9 +103,12 @@ def append_facts(
     the identity columns, NULLs first.  A changed price is a new identity, so
     it adds a fact and keeps the old one.
     """
-    distinct = incoming.select(*identity).distinct()
     existing = store.read(name)
-    fresh = distinct if existing is None else new_rows(distinct, existing, identity)
+    flagged = incoming.select(*identity, F.lit(False).alias("_stored"))
+    if existing is not None:
+        flagged = flagged.unionByName(existing.select(*identity, F.lit(True).alias("_stored")))
+    # One grouping removes repeats and finds what is stored already; tasks send each identity once.
+    fresh = flagged.groupBy(*identity).agg(F.bool_or("_stored").alias("_stored")).where("not _stored").drop("_stored")
     numbered = assign_dense_ids(fresh, list(identity), id_col, stored_max(existing, id_col))
     store.append(name, numbered)
     return store.read(name)
@@ -122,18 +126,20 @@ def merge_upsert(
     source: DataFrame,
     keys: Sequence[str],
     id_col: str,
+    last_id: int | None = None,
 ) -> DataFrame:
     """Replace matched rows with the source's values, keeping their stored ids; insert the rest.
 
     ``source`` has one row per key and no id.  Unmatched source keys get ids
-    from the target maximum + 1 in ascending key order, NULLs first.
+    from ``last_id`` (the target's maximum) + 1 in ascending key order, NULLs first.
     """
     if target is None:
         return assign_dense_ids(source, list(keys), id_col, 0)
     ids = target.select(id_col, *keys)
     matched = resolve_keys(source, ids, list(keys), id_col, "inner")
     untouched = new_rows(target, source, keys)
-    inserted = assign_dense_ids(new_rows(source, target, keys), list(keys), id_col, stored_max(target, id_col))
+    last_id = stored_max(target, id_col) if last_id is None else last_id
+    inserted = assign_dense_ids(new_rows(source, target, keys), list(keys), id_col, last_id)
     cols = [id_col] + [c for c in source.columns]
     return untouched.select(*cols).unionByName(matched.select(*cols)).unionByName(inserted.select(*cols))
 
@@ -312,11 +318,36 @@ SNOWFLAKE_KEY = ["hospital_id", "procedure_id", "plan_id", "setting_id"]
 SNOWFLAKE_TABLES = ("dim_hospital", "dim_procedure", "dim_payer", "dim_plan", "dim_setting", "dim_methodology")
 
 
+def snowflake_facts(store: TableStore) -> BucketedTable:
+    """The snowflake's facts, stored in buckets by hospital."""
+    return BucketedTable(store.spark, store.path("fact"), ["hospital_id"], "fact_id")
+
+
+def merge_facts(facts: BucketedTable, rows: DataFrame, keys: Sequence[str], update: bool) -> None:
+    """Merge ``rows``, one for each key, into stored facts.
+
+    New keys are inserted with the next ids. With ``update`` stored facts take over the values of their key's row, NULLs
+    included, and keep their id. Only the buckets of ``rows`` are read, and only those are written.
+    """
+    id_col = facts.id_col
+    if not facts.exists:
+        facts.write(assign_dense_ids(rows, list(keys), id_col, 0))
+        return
+    checkpoint_root(rows.sparkSession)
+    pinned = rows.checkpoint()
+    touched = facts.touched(pinned)
+    stored = facts.read(touched)
+    if update:
+        facts.write(merge_upsert(stored, pinned, keys, id_col, facts.last_id), touched)
+    else:
+        facts.write(assign_dense_ids(new_rows(pinned, stored, keys), list(keys), id_col, facts.last_id))
+
+
 def read_snowflake(store: TableStore) -> dict[str, DataFrame]:
     """The tables of a snowflake warehouse that is already loaded."""
     found = {name: store.read(name) for name in SNOWFLAKE_TABLES}
-    updated = store.latest_version("fact_versions")
-    found["fact"] = store.read("fact") if updated is None else updated
+    facts = snowflake_facts(store)
+    found["fact"] = facts.read() if facts.exists else None
     missing = [name for name, table in found.items() if table is None]
     if missing:
         raise ValueError(f"no loaded snowflake warehouse at {store.root}: {', '.join(missing)} missing")
@@ -329,8 +360,7 @@ def load_snowflake(charges: DataFrame, store: TableStore, update: bool = False)
     Among the rows of a business key the survivor is the first by
     methodology id, then the measures in column order (NULLs last).  With
     ``update`` a stored fact is replaced by the new survivor (keeping its
-    id); otherwise stored facts stay and only new keys are inserted. After the
-    first update every load continues from the newest version of the facts.
+    id); otherwise stored facts stay and only new keys are inserted.
     """
     dim_hospital = upsert_dimension(
         store, "dim_hospital", first_hospital_details(charges), ["hospital_name"], "hospital_id"
@@ -370,18 +400,8 @@ def load_snowflake(charges: DataFrame, store: TableStore, update: bool = False)
         *SNOWFLAKE_KEY, "methodology_id", *[F.col(src).alias(dst) for src, dst in SNOWFLAKE_MEASURES]
     )
     survivors = keep_first(facts, SNOWFLAKE_KEY, ["methodology_id", *[dst for _, dst in SNOWFLAKE_MEASURES]])
-    updated = store.latest_version("fact_versions")
-    stored = store.read("fact") if updated is None else updated
-    if update or updated is not None:
-        kept = survivors if update else new_rows(survivors, stored, SNOWFLAKE_KEY)
-        merged = merge_upsert(stored, kept, SNOWFLAKE_KEY, "fact_id")
-        path = store.next_version("fact_versions")
-        merged.write.mode("errorifexists").parquet(path)
-        fact = store.spark.read.parquet(path)
-    else:
-        fresh = survivors if stored is None else new_rows(survivors, stored, SNOWFLAKE_KEY)
-        store.append("fact", assign_dense_ids(fresh, SNOWFLAKE_KEY, "fact_id", stored_max(stored, "fact_id")))
-        fact = store.read("fact")
+    facts = snowflake_facts(store)
+    merge_facts(facts, survivors, SNOWFLAKE_KEY, update)
     fact_cols = ["fact_id", *SNOWFLAKE_KEY, "methodology_id", *[dst for _, dst in SNOWFLAKE_MEASURES]]
     return {
         "dim_hospital": dim_hospital,
@@ -390,7 +410,7 @@ def load_snowflake(charges: DataFrame, store: TableStore, update: bool = False)
         "dim_plan": dim_plan,
         "dim_setting": dim_setting,
         "dim_methodology": dim_methodology,
-        "fact": fact.select(*fact_cols),
+        "fact": facts.read().select(*fact_cols),
     }
 
 
