@@ -512,15 +512,15 @@ def load_latest(charges_with_arrival: DataFrame, store: TableStore) -> DataFrame
     """Merge a batch into the latest-charge table: matched keys are updated, new keys inserted.
 
     The merge is order-free (latest date, then latest arrival wins), so
-    replaying files in any order gives the same table.  Each load writes a
-    new version; the version being read is never overwritten.
+    replaying files in any order gives the same table.  Charges are stored in
+    buckets by hospital, and only those of the batch's hospitals are rewritten.
     """
-    stored = store.latest_version("latest_charge")
+    table = BucketedTable(store.spark, store.path("latest_charge"), ["hospital_name"])
     batch = charges_with_arrival.select(*LATEST_COLUMNS)
-    combined = batch if stored is None else stored.select(*LATEST_COLUMNS).unionByName(batch)
-    path = store.next_version("latest_charge")
-    latest_per_key(combined).write.mode("errorifexists").parquet(path)
-    return store.spark.read.parquet(path)
+    touched = table.touched(batch) if table.exists else set()
+    combined = table.read(touched).unionByName(batch) if touched else batch
+    table.write(latest_per_key(combined), touched)
+    return table.read()
 
 
 HOSPITAL_COLUMNS = [

@@ -31,12 +31,17 @@ STAR_FACT_COLUMNS = [
 ]
 
 
-def latest_hospital_details(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """One current row per hospital, merged from two arrival batches into ``target`` or a fresh folder."""
+def _latest_state(spark: SparkSession, root: str, target: str | None) -> tuple[DataFrame, DataFrame]:
+    """Latest charges and hospital details, both loaded into ``target`` (or a fresh folder) in two arrival batches."""
     store = TableStore(spark, target or new_run_dir(spark, "latest"))
-    early, late = split_batches(_stage(spark, root))
-    warehouse.load_latest_hospitals(early, store)
-    return warehouse.load_latest_hospitals(late, store)
+    for batch in split_batches(_stage(spark, root)):
+        charges, hospitals = warehouse.load_latest(batch, store), warehouse.load_latest_hospitals(batch, store)
+    return charges, hospitals
+
+
+def latest_hospital_details(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One current row per hospital, stored beside the latest charges."""
+    return _latest_state(spark, root, target)[1]
 
 
 def load_star_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -176,13 +181,9 @@ def load_hash_keyed_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.hash_keyed_rows(hash_keyed_state(spark, root))
 
 
-def load_latest_charges(spark: SparkSession, root: str) -> DataFrame:
-    """Latest charge per hospital, procedure, payer and plan, loaded as two arrival batches."""
-    rows = _stage(spark, root)
-    early, late = split_batches(rows)
-    store = TableStore(spark, new_run_dir(spark, "latest"))
-    warehouse.load_latest(early, store)
-    return warehouse.load_latest(late, store)
+def load_latest_charges(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Latest charge per hospital, procedure, payer and plan, stored beside the latest hospital details."""
+    return _latest_state(spark, root, target)[0]
 
 
 def publish_warehouse_tables(spark: SparkSession, root: str, db: str = "charge_warehouse") -> DataFrame:

@@ -72,7 +72,7 @@ def test_repeated_updates_keep_earlier_facts(spark, scratch_dir):
 def test_an_interrupted_version_is_skipped(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/latest")
     load_latest(_charge(spark, "A", "1", 10.0), store)
-    os.makedirs(f"{scratch_dir}/latest/latest_charge/v=1/_temporary")
+    os.makedirs(f"{scratch_dir}/latest/latest_charge/versions/v=1/_temporary")
     merged = load_latest(_charge(spark, "A", "1", 12.0, updated="2024-05-01"), store)
     assert [r.standard_charge_gross for r in merged.collect()] == [12.0]
 

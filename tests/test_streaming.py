@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from chargeyard.streaming import (
     start_tall_ingest,
     streamed_bronze,
 )
+from chargeyard.runtime import list_versions
+from chargeyard.streaming.arrivals import _accounted, removable_folders
 from tests.support import normalized
 
 
@@ -55,3 +60,34 @@ def test_latest_stream_equals_batch(spark, small_root, scratch_dir):
     assert normalized(got.select(*warehouse.LATEST_COLUMNS).collect()) == normalized(
         want.select(*warehouse.LATEST_COLUMNS).collect()
     )
+
+
+def test_listed_folders_can_go(spark, small_root, scratch_dir):
+    landing, state, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
+    _land(spark, small_root, landing, 1, 2)
+    start_latest_charges(spark, landing, small_root, state, ckpt, max_files_per_trigger=3).awaitTermination()
+    whole = normalized(latest_charges_table(spark, state).collect())
+    last = max(list_versions(spark, state, "batch="))
+    # A batch that the snapshot doesn't account for: its price is newer than the stored one.
+    compact_latest_charges(spark, state)
+    newer = latest_charges_table(spark, state).limit(1).withColumn("received_at", F.lit("2030-01-01").cast("timestamp")).withColumn("last_updated_on", F.lit("2030-01-01"))
+    newer.write.parquet(f"{state}/batch={last}00")
+    assert _accounted(spark, state, f"{state}/snapshot={last}", [f"batch={last}", f"batch={last}00"]) == [f"batch={last}"]
+    shutil.rmtree(f"{state}/batch={last}00")
+    listed = [row.folder for row in removable_folders(spark, state).collect()]
+    assert f"{state}/batch={last}" in listed
+    for folder in listed:
+        shutil.rmtree(folder)
+    spark.catalog.clearCache()
+    assert normalized(latest_charges_table(spark, state).collect()) == whole
+    # The stream forgets that its last batch was done and replays it, then goes on.
+    for name in os.listdir(f"{ckpt}/commits"):
+        if name.strip(".").startswith(f"{last}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    _land(spark, small_root, landing, 2, 2)
+    start_latest_charges(spark, landing, small_root, state, ckpt, max_files_per_trigger=3).awaitTermination()
+    compact_latest_charges(spark, state)
+    t = tables(spark, small_root)
+    rows = cleaning.clean_current(silver_rows(t)).join(t.source_files.select("file_path", "received_at"), "file_path")
+    want = warehouse.latest_per_key(rows).select(*warehouse.LATEST_COLUMNS)
+    assert normalized(latest_charges_table(spark, state).select(*warehouse.LATEST_COLUMNS).collect()) == normalized(want.collect())
