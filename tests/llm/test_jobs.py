@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargeyard.llm.archives import read_archives, write_archives
-from chargeyard.llm.decontamination import drop_leaks, find_leaks, index_benchmark
+from chargeyard.llm.decontamination import BenchmarkIndex, drop_leaks, find_leaks, index_benchmark
 from chargeyard.llm.encoding import default_tokenizer
 from chargeyard.llm.mixing import choose_copies, mix, source_targets, text_sizes
 from chargeyard.llm.personal_data import personal_data
@@ -164,6 +164,29 @@ def test_a_passage_in_a_third_of_all_documents_is_found(spark):
     assert sorted(r.doc_id for r in find_leaks(documents, index).collect()) == list(range(0, 300, 3))
 
 
+def test_latent_space_finds_a_paraphrase_that_plain_vectors_miss(spark):
+    # Made-up topics: each has pairs of synonyms that stand in the same contexts but never together.
+    numbers, texts = np.random.default_rng(8), []
+    glue = [f"of{n}" for n in range(12)]
+
+    def passage(topic, form):
+        return [word for k in numbers.permutation(14) for word in (f"t{topic}{form}{k}", glue[numbers.integers(12)])]
+
+    for i in range(1500):
+        topic, text = i % 30, []
+        for k in numbers.integers(0, 14, 30):
+            text += [f"t{topic}{'ab'[numbers.integers(2)]}{k}", glue[numbers.integers(12)]]
+        texts.append(text)
+    item = passage(3, "a")
+    reworded = [word.replace("t3a", "t3b") if i % 4 in (0, 2) and i % 10 < 8 else word for i, word in enumerate(item)]
+    texts.append([*passage(3, "b"), *reworded, *passage(3, "b")])
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    index = index_benchmark(documents, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    plain_only = BenchmarkIndex(index.weights, np.zeros_like(index.space), index.blocks)
+    assert 1500 in {r.doc_id for r in find_leaks(documents, index, least_cosine=0.6, least_overlap=0.55).collect()}
+    assert 1500 not in {r.doc_id for r in find_leaks(documents, plain_only, least_cosine=0.6, least_overlap=0.55).collect()}
+
+
 def test_scores_cover_every_document(spark):
     documents = _documents(spark)
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 9)], LABELS)
