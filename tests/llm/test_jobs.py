@@ -182,9 +182,9 @@ def test_latent_space_finds_a_paraphrase_that_plain_vectors_miss(spark):
     texts.append([*passage(3, "b"), *reworded, *passage(3, "b")])
     documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     index = index_benchmark(documents, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
-    plain_only = BenchmarkIndex(index.weights, np.zeros_like(index.space), index.blocks)
-    assert 1500 in {r.doc_id for r in find_leaks(documents, index, least_cosine=0.6, least_overlap=0.55).collect()}
-    assert 1500 not in {r.doc_id for r in find_leaks(documents, plain_only, least_cosine=0.6, least_overlap=0.55).collect()}
+    plain_only = BenchmarkIndex(np.zeros_like(index.space), index.blocks)
+    assert 1500 in {r.doc_id for r in find_leaks(documents, index, least_overlap=0.55).collect()}
+    assert 1500 not in {r.doc_id for r in find_leaks(documents, plain_only, least_overlap=0.55).collect()}
 
 
 def test_scores_cover_every_document(spark):
