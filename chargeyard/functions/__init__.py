@@ -12,7 +12,7 @@ from chargeyard.functions.dates import DATE_FORMATS, parse_update_date
 from chargeyard.functions.hashing import hash_key, hash_key_long
 from chargeyard.functions.numbers import is_decimal_text, parse_decimal
 from chargeyard.functions.payers import PAYER_ALIASES, standardize_payer
-from chargeyard.functions.text import safe_name, title_case
+from chargeyard.functions.text import match_form, safe_name, title_case
 
 __all__ = [
     "DATE_FORMATS",
@@ -25,6 +25,7 @@ __all__ = [
     "hash_key",
     "hash_key_long",
     "is_decimal_text",
+    "match_form",
     "normalize_address",
     "parse_decimal",
     "parse_update_date",

@@ -15,6 +15,11 @@ def title_case(col: Column) -> Column:
     return F.initcap(col)
 
 
+def match_form(col: Column) -> Column:
+    """A hospital name as compared across files and lists: lower case, words joined by one space."""
+    return F.trim(F.regexp_replace(F.lower(col), r"[^a-z0-9]+", " "))
+
+
 def safe_name(col: Column) -> Column:
     """Turn a published header into a column name made of ``[a-z0-9_]``.
 

@@ -150,8 +150,17 @@ def first_hospital_details(rows: DataFrame) -> DataFrame:
     return keep_first(h, ["hospital_name"], ["hospital_location", "last_updated_on"])
 
 
+def _read_loaded(store: TableStore, names: Sequence[str]) -> dict[str, DataFrame]:
+    found = {name: store.read(name) for name in names}
+    missing = [name for name, table in found.items() if table is None]
+    if missing:
+        raise ValueError(f"no loaded warehouse at {store.root}: {', '.join(missing)} missing")
+    return found
+
+
 # ---------------------------------------------------------------- star model
 
+STAR_TABLES = ("dim_hospital", "dim_procedure_code", "dim_setting", "dim_plan", "fact_charge")
 STAR_IDENTITY = ["hospital_id", "code_id", "setting_id", "plan_id", *PRICE_COLUMNS]
 
 
@@ -170,17 +179,22 @@ def load_star(charges: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     plans = charges.select("payer_name", "plan_name").distinct()
     dim_plan = upsert_dimension(store, "dim_plan", plans, ["payer_name", "plan_name"], "plan_id")
 
-    facts = resolve_keys(with_h, dim_procedure, ["hospital_id", "cpt_code", "description"], "code_id")
-    facts = resolve_keys(facts, dim_setting, [(F.lower(F.col("setting")), "setting")], "setting_id")
-    facts = resolve_keys(facts, dim_plan, ["payer_name", "plan_name"], "plan_id")
-    fact = append_facts(store, "fact_charge", facts, STAR_IDENTITY, "charge_id")
-    return {
-        "dim_hospital": dim_hospital,
-        "dim_procedure_code": dim_procedure,
-        "dim_setting": dim_setting,
-        "dim_plan": dim_plan,
-        "fact_charge": fact,
-    }
+    dimensions = {"dim_hospital": dim_hospital, "dim_procedure_code": dim_procedure, "dim_setting": dim_setting, "dim_plan": dim_plan}
+    fact = append_facts(store, "fact_charge", with_star_ids(charges, dimensions), STAR_IDENTITY, "charge_id")
+    return dimensions | {"fact_charge": fact}
+
+
+def with_star_ids(charges: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Cleaned charges with the ids of their hospital, procedure, setting and plan."""
+    rows = resolve_keys(charges, star["dim_hospital"], ["hospital_name"], "hospital_id", "left")
+    rows = resolve_keys(rows, star["dim_procedure_code"], ["hospital_id", "cpt_code", "description"], "code_id")
+    rows = resolve_keys(rows, star["dim_setting"], [(F.lower(F.col("setting")), "setting")], "setting_id")
+    return resolve_keys(rows, star["dim_plan"], ["payer_name", "plan_name"], "plan_id")
+
+
+def read_star(store: TableStore) -> dict[str, DataFrame]:
+    """The tables of a star warehouse that is already loaded."""
+    return _read_loaded(store, STAR_TABLES)
 
 
 def star_facts_with_keys(star: dict[str, DataFrame]) -> DataFrame:
@@ -259,6 +273,14 @@ def load_two_fact(charges: DataFrame, store: TableStore) -> dict[str, DataFrame]
     }
 
 
+TWO_FACT_TABLES = ("dim_hospital", "dim_setting", "dim_procedure", "dim_payer", "dim_plan", "fact_charge", "fact_negotiated_charge")
+
+
+def read_two_fact(store: TableStore) -> dict[str, DataFrame]:
+    """The tables of a two-fact warehouse that is already loaded."""
+    return _read_loaded(store, TWO_FACT_TABLES)
+
+
 def _two_fact_charges(tf: dict[str, DataFrame]) -> DataFrame:
     c = tf["fact_charge"]
     h = tf["dim_hospital"].select("hospital_id", "hospital_name")
@@ -345,13 +367,10 @@ def merge_facts(facts: BucketedTable, rows: DataFrame, keys: Sequence[str], upda
 
 def read_snowflake(store: TableStore) -> dict[str, DataFrame]:
     """The tables of a snowflake warehouse that is already loaded."""
-    found = {name: store.read(name) for name in SNOWFLAKE_TABLES}
     facts = snowflake_facts(store)
-    found["fact"] = facts.read() if facts.exists else None
-    missing = [name for name, table in found.items() if table is None]
-    if missing:
-        raise ValueError(f"no loaded snowflake warehouse at {store.root}: {', '.join(missing)} missing")
-    return found
+    if not facts.exists:
+        raise ValueError(f"no loaded warehouse at {store.root}: fact missing")
+    return _read_loaded(store, SNOWFLAKE_TABLES) | {"fact": facts.read()}
 
 
 def load_snowflake(charges: DataFrame, store: TableStore, update: bool = False) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeyard.functions import match_form
 from chargeyard.operators import adapters
 from chargeyard.plans.common import (
     silver_rows,
@@ -70,11 +71,6 @@ def adapt_wide_single_plan(spark: SparkSession, root: str, plan: str = "Commerci
     return adapters.adapt_wide_single_plan(t.wide_rows, t.source_files, plan)
 
 
-def match_form(col) -> F.Column:
-    """Hospital name as compared across the manifest and the files: lower case, words joined by one space."""
-    return F.trim(F.regexp_replace(F.lower(col), r"[^a-z0-9]+", " "))
-
-
 def select_sources(rows: DataFrame, hospitals: DataFrame, key: str = "hospital_key") -> DataFrame:
     """Rows of the hospitals listed in ``hospitals`` (by match form), as a semi join.
 

@@ -1201,8 +1201,78 @@ QUALIFY row_number() OVER (PARTITION BY hospital_name ORDER BY last_updated_on D
   hospital_location NULLS LAST, hospital_street NULLS LAST, hospital_city NULLS LAST, hospital_state NULLS LAST, hospital_zip NULLS LAST) = 1
 """
 
+PAYER_DISCOUNTS_SQL = f"""
+SELECT hospital_name, payer_name, count(*) AS n_rates, count(*) FILTER (standard_charge_negotiated_dollar IS NULL) AS n_from_percentage,
+       avg(1 - rate / standard_charge_gross) AS avg_discount
+FROM (SELECT *, coalesce(standard_charge_negotiated_dollar, standard_charge_gross * standard_charge_negotiated_percentage / 100) AS rate
+      FROM ({STAGE_SQL}))
+WHERE standard_charge_gross > 0 AND rate >= 0 GROUP BY 1, 2
+"""
+
+DRUG_UNIT_PRICES_SQL = f"""
+WITH drugs AS (
+  SELECT trim(CASE {" ".join(f"WHEN t.code_{i}_type = 'NDC' THEN t.code_{i}" for i in range(1, 5))} END) AS ndc_code,
+         upper(trim(t.drug_type_of_measurement)) AS unit, {_MATCH.format("f.hospital_name")} AS hospital,
+         {num("t.standard_charge_gross")} AS gross, {num("t.drug_unit_of_measurement")} AS amount
+  FROM tall_charge_rows t JOIN source_files f ON t.file_path = f.file_path WHERE f.hospital_name IS NOT NULL
+), own AS (
+  SELECT ndc_code, unit, hospital, avg(gross / amount) AS price FROM drugs
+  WHERE ndc_code IS NOT NULL AND gross > 0 AND amount > 0 GROUP BY 1, 2, 3
+)
+SELECT ndc_code, unit, count(*) AS n_hospitals, min(price) AS min_price, avg(price) AS avg_price, max(price) AS max_price FROM own GROUP BY 1, 2
+"""
+
+_ITEM = "hospital_name, cpt_code, setting, payer_name, plan_name"
+PRICE_HISTORY_SQL = f"""
+WITH rates AS (
+  SELECT {_ITEM}, file_path, CAST(last_updated_on AS DATE) AS updated, received_at, min(standard_charge_negotiated_dollar) AS rate
+  FROM ({STAGE_WITH_ARRIVAL_SQL}) GROUP BY ALL
+), files AS (
+  SELECT file_path, row_number() OVER turn AS place, lead(updated) OVER turn AS until, lead(file_path) OVER turn IS NULL AS latest
+  FROM (SELECT DISTINCT hospital_name, file_path, updated, received_at FROM rates)
+  WINDOW turn AS (PARTITION BY hospital_name ORDER BY updated NULLS FIRST, received_at NULLS FIRST, file_path)
+), alike AS (
+  SELECT *, place - row_number() OVER (PARTITION BY {_ITEM}, rate ORDER BY place) AS run FROM rates JOIN files USING (file_path)
+)
+SELECT {_ITEM}, arg_min(file_path, place) AS first_file, arg_min_null(updated, place) AS valid_from, arg_max_null(until, place) AS valid_to,
+       bool_or(latest) AS is_current, rate, count(*) AS n_files
+FROM alike GROUP BY {_ITEM}, rate, run
+"""
+
+_MERGED_ID = ["kept_hospital", "kept_code", "f.setting_id", "f.plan_id", *["f." + c for c in PRICES]]
+MERGE_HOSPITALS_SQL = f"""WITH {STAR_CTES},
+h AS (
+  SELECT hospital_id, min(hospital_id) OVER (PARTITION BY CASE WHEN form != '' THEN form ELSE '#' || hospital_id END) AS kept_hospital
+  FROM (SELECT hospital_id, coalesce({_MATCH.format("hospital_name")}, '') AS form FROM dh)
+),
+p AS (
+  SELECT code_id, kept_hospital, min(code_id) OVER (PARTITION BY kept_hospital, cpt_code, description) AS kept_code
+  FROM dp JOIN h USING (hospital_id)
+),
+m AS (SELECT min(f.charge_id) AS charge_id, {", ".join(_MERGED_ID)} FROM fact f JOIN p ON f.code_id = p.code_id GROUP BY ALL)
+SELECT m.charge_id, kept_hospital AS hospital_id, kept_code AS code_id, m.setting_id, m.plan_id, dh.hospital_name, k.cpt_code, k.description,
+       k.setting, k.payer_name, k.plan_name, {", ".join("m." + c for c in PRICES)}
+FROM m JOIN keyed k ON m.charge_id = k.charge_id JOIN dh ON dh.hospital_id = kept_hospital
+"""
+
+_FACT_VALUES = ["hospital_name", "cpt_code", "description", "payer_name", "plan_name", *PRICES]
+WITHDRAW_FILES_SQL = f"""WITH {STAR_CTES},
+kept AS (
+  SELECT DISTINCT {", ".join(_FACT_VALUES)}, lower(setting) AS setting FROM s
+  WHERE file_path NOT IN (SELECT file_path FROM source_files WHERE version IS NULL)
+)
+SELECT charge_id, hospital_id, code_id, setting_id, plan_id, k.hospital_name, k.cpt_code, k.description, k.setting, k.payer_name, k.plan_name,
+       {", ".join("k." + c for c in PRICES)}
+FROM keyed k SEMI JOIN kept ON {" AND ".join(f"k.{c} IS NOT DISTINCT FROM kept.{c}" for c in [*_FACT_VALUES, "setting"])}
+"""
+
 # Reference SQL per query name.
 REFERENCE_SQL = {
+    "payer_discounts": PAYER_DISCOUNTS_SQL,
+    "drug_unit_prices": DRUG_UNIT_PRICES_SQL,
+    "build_price_history": PRICE_HISTORY_SQL,
+    "merge_duplicate_hospitals": MERGE_HOSPITALS_SQL,
+    "withdraw_source_files": WITHDRAW_FILES_SQL,
     "setting_price_ratio": SETTING_RATIO_SQL,
     "hospital_price_index": PRICE_INDEX_SQL,
     "price_consistency_report": PRICE_CONSISTENCY_SQL,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeyard.operators import summaries, warehouse
+from chargeyard.operators.history import load_price_history
 from chargeyard.operators.warehouse import TableStore
 from chargeyard.plans.common import materialized_stage, split_batches, tables
 from chargeyard.runtime import new_run_dir
@@ -18,9 +19,12 @@ def _stage(spark: SparkSession, root: str) -> DataFrame:
 
 def star_state(spark: SparkSession, root: str, target: str | None = None) -> dict[str, DataFrame]:
     """Load the star at ``target`` (or a fresh folder) twice: files received before the cutoff, then all files."""
-    rows = _stage(spark, root)
+    return load_star_batches(_stage(spark, root), TableStore(spark, target or new_run_dir(spark, "star")))
+
+
+def load_star_batches(rows: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+    """Load rows with their arrival time into the star at ``store``: early files first, then all files."""
     early, _ = split_batches(rows)
-    store = TableStore(spark, target or new_run_dir(spark, "star"))
     warehouse.load_star(early.drop("received_at"), store)
     return warehouse.load_star(rows.drop("received_at"), store)
 
@@ -50,25 +54,33 @@ def load_star_warehouse(spark: SparkSession, root: str, target: str | None = Non
     return warehouse.star_facts_with_keys(star).select(*STAR_FACT_COLUMNS)
 
 
-def rebuild_charges_from_star(spark: SparkSession, root: str) -> DataFrame:
-    """The flat charge table rebuilt from the star, to check that loading lost nothing."""
-    star = star_state(spark, root)
+def _loaded_star(spark: SparkSession, root: str, loaded: str | None) -> dict[str, DataFrame]:
+    return warehouse.read_star(TableStore(spark, loaded)) if loaded else star_state(spark, root)
+
+
+def rebuild_charges_from_star(spark: SparkSession, root: str, loaded: str | None = None) -> DataFrame:
+    """The flat charge table rebuilt from the star, to check that loading lost nothing.
+
+    ``loaded`` is the folder of a loaded warehouse, which is then only read; so it is in the jobs below.
+    """
+    star = _loaded_star(spark, root, loaded)
     return warehouse.star_facts_with_keys(star).select(
         "hospital_name", "hospital_location", "last_updated_on", "cpt_code", "description", "setting",
         "payer_name", "plan_name", *PRICE_COLUMNS,
     )
 
 
-def charges_by_payer(spark: SparkSession, root: str) -> DataFrame:
+def charges_by_payer(spark: SparkSession, root: str, loaded: str | None = None) -> DataFrame:
     """Every loaded charge with its hospital, code, gross price, plan and payer."""
-    star = star_state(spark, root)
+    star = _loaded_star(spark, root, loaded)
     return warehouse.star_facts_with_keys(star).select(
         "hospital_name", "cpt_code", "standard_charge_gross", "plan_name", "payer_name"
     )
 
 
-def two_fact_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    store = TableStore(spark, new_run_dir(spark, "two_fact"))
+def two_fact_state(spark: SparkSession, root: str, target: str | None = None) -> dict[str, DataFrame]:
+    """Load the two-fact warehouse at ``target``, continuing what is stored there, or in a fresh folder."""
+    store = TableStore(spark, target or new_run_dir(spark, "two_fact"))
     return warehouse.load_two_fact(_stage(spark, root).drop("received_at"), store)
 
 
@@ -89,14 +101,18 @@ def load_two_fact_warehouse(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def denormalize_charges(spark: SparkSession, root: str) -> DataFrame:
+def _loaded_two_fact(spark: SparkSession, root: str, loaded: str | None) -> dict[str, DataFrame]:
+    return warehouse.read_two_fact(TableStore(spark, loaded)) if loaded else two_fact_state(spark, root)
+
+
+def denormalize_charges(spark: SparkSession, root: str, loaded: str | None = None) -> DataFrame:
     """Every list-price charge with its own negotiated rates, if any, and all dimension attributes."""
-    return warehouse.denormalize_charges(two_fact_state(spark, root))
+    return warehouse.denormalize_charges(_loaded_two_fact(spark, root, loaded))
 
 
-def denormalize_negotiated_rates(spark: SparkSession, root: str) -> DataFrame:
+def denormalize_negotiated_rates(spark: SparkSession, root: str, loaded: str | None = None) -> DataFrame:
     """One wide row per negotiated rate with its charge's list prices."""
-    return warehouse.denormalize_negotiated(two_fact_state(spark, root))
+    return warehouse.denormalize_negotiated(_loaded_two_fact(spark, root, loaded))
 
 
 def snowflake_state(spark: SparkSession, root: str, target: str | None = None) -> dict[str, DataFrame]:
@@ -166,9 +182,11 @@ def hospital_negotiated_rates(
     root: str,
     hospital: str = "Grand Meridian Health System Medical Center",
     limit: int = 20,
+    loaded: str | None = None,
 ) -> DataFrame:
     """For one hospital, the highest negotiated dollar rates with setting, gross charge and estimate."""
-    return summaries.negotiated_rates(snowflake_state(spark, root), hospital, limit)
+    stored = warehouse.read_snowflake(TableStore(spark, loaded)) if loaded else snowflake_state(spark, root)
+    return summaries.negotiated_rates(stored, hospital, limit)
 
 
 def hash_keyed_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -186,6 +204,14 @@ def load_latest_charges(spark: SparkSession, root: str, target: str | None = Non
     return _latest_state(spark, root, target)[0]
 
 
+def build_price_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every negotiated price with the period in which it held, loaded into ``target`` in two arrival batches."""
+    store = TableStore(spark, target or new_run_dir(spark, "history"))
+    for batch in split_batches(_stage(spark, root)):
+        periods = load_price_history(batch, store)
+    return periods
+
+
 def publish_warehouse_tables(spark: SparkSession, root: str, db: str = "charge_warehouse") -> DataFrame:
     """Load the snowflake and its summaries and register them by name as external tables."""
     from chargeyard.sinks import publish_tables
