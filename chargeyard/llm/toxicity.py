@@ -35,7 +35,7 @@ class TextCnn:
         if self.weights:
             return
         rng = np.random.default_rng(self.seed)
-        self.weights["embedding"] = rng.normal(0, 0.3, (1 << BUCKET_BITS, self.dim)).astype(np.float32)
+        self.weights["embedding"] = rng.normal(0, 0.02, (1 << BUCKET_BITS, self.dim)).astype(np.float32)
         for w in WIDTHS:
             self.weights[f"filter{w}"] = rng.normal(0, (w * self.dim) ** -0.5, (w, self.dim, self.filters)).astype(np.float32)
         self.weights["bias"] = np.zeros(len(WIDTHS) * self.filters, np.float32)
@@ -98,12 +98,28 @@ class TextCnn:
                     np.add.at(grads["embedding"], word[..., part].ravel(), (flow[:, :, None] * weight[k].T[None]).reshape(-1, self.dim))
         return grads
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 250, batch: int = 64, rate: float = 0.03) -> TextCnn:
+    def start_from_counts(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+        """Begin with one filter that knows which words toxic texts use more often than others.
+
+        A word's first component becomes its log odds between the classes over their standard error, so rare words weigh
+        little. Few labelled texts suffice for this; training then refines it.
+        """
+        found = np.zeros((2, 1 << BUCKET_BITS))
+        for words, label in zip(texts, labels, strict=True):
+            found[int(label > 0), np.unique(words)] += 1
+        shares = (found + 0.5) / (np.array([[(labels == 0).sum()], [(labels > 0).sum()]]) + 1)
+        odds = np.log(shares[1] / shares[0]) / np.sqrt((1 / (found + 0.5)).sum(0))
+        self.weights["embedding"][:, 0] += np.where(found.any(0), odds / 3, 0).astype(np.float32)
+        self.weights["filter1"][0][:, 0] = np.eye(self.dim, dtype=np.float32)[0]
+        self.weights["out"][0] = 1
+
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 250, batch: int = 64, rate: float = 0.01) -> TextCnn:
         """Adam over ``steps`` batches that hold both classes in equal numbers."""
         rng = np.random.default_rng(self.seed)
         classes = [np.array([i for i in np.flatnonzero(labels == c) if len(texts[i])], np.int64) for c in (0, 1)]
         if not all(map(len, classes)):
             return self
+        self.start_from_counts(texts, labels)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
@@ -117,20 +133,26 @@ class TextCnn:
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the fewest errors, in the middle of the gap it falls into."""
+    """The cut with the best F1 score, in the middle of the gap it falls into. There must be a positive label."""
     order = np.argsort(scores, kind="stable")
     ranked, positive = scores[order], labels[order] > 0
-    errors = np.concatenate([[0], np.cumsum(positive)]) + np.concatenate([np.cumsum(~positive[::-1])[::-1], [0]])
+    missed = np.concatenate([[0], np.cumsum(positive)])
+    flagged = len(labels) - np.arange(len(labels) + 1)
+    f1 = 2 * (positive.sum() - missed) / (positive.sum() + flagged)
     edges = np.concatenate([[0.0], ranked, [1.0]])
-    errors = np.where(edges[1:] > edges[:-1], errors, len(labels) + 1)
-    best = np.flatnonzero(errors == errors.min())
+    f1 = np.where(edges[1:] > edges[:-1], f1, -1)
+    best = np.flatnonzero(f1 == f1.max())
     cut = best[len(best) // 2]
     return float((edges[cut] + edges[cut + 1]) / 2)
 
 
+def _logit(share: np.ndarray | float) -> np.ndarray:
+    return np.log(np.clip(share, 1e-9, 1) / np.clip(1 - np.asarray(share), 1e-9, 1))
+
+
 @dataclass
 class ToxicityModel:
-    """A trained network, its overall threshold and one per language that has enough labelled texts."""
+    """A trained network, its overall threshold and one per language with labelled texts of both classes."""
 
     network: TextCnn
     threshold: float
@@ -148,11 +170,11 @@ class WordBuckets:
         return (np.stack([words, stems + np.uint64(1)], 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), bounds
 
 
-def fit_model(texts: pa.Array, labels: np.ndarray, languages: list[str | None], least: int = 200, steps: int = 250) -> ToxicityModel:
-    """Train on given texts. A language with fewer than ``least`` texts of either class uses the overall threshold.
+def fit_model(texts: pa.Array, labels: np.ndarray, languages: list[str | None], prior: int = 50, steps: int = 250) -> ToxicityModel:
+    """Train on given texts; a quarter of them only calibrates the thresholds.
 
-    A quarter of the texts only calibrates the thresholds. Without texts of both classes every score is 0.5 or so
-    and nothing is rejected.
+    A language's threshold lies between its own best one and the overall one: the more texts it has of its rarer class, the
+    closer to its own, and half-way at ``prior``. Without texts of both classes every score is near 0 and nothing is rejected.
     """
     hashed, words = WordBuckets(), []
     for _, part in text_slices(texts):
@@ -160,16 +182,18 @@ def fit_model(texts: pa.Array, labels: np.ndarray, languages: list[str | None],
         words += np.split(buckets, bounds[1:-1])
     held = np.arange(len(labels)) % 4 == 3
     network = TextCnn().fit([w for w, h in zip(words, held, strict=True) if not h], labels[~held], steps)
-    if len(np.unique(labels[held])) < 2:
+    if min(len(np.unique(labels[held])), len(np.unique(labels[~held]))) < 2:
         return ToxicityModel(network, 1.0, {})
-    scores = np.concatenate([network.scores(w, np.array([0, len(w)])) for w in words])
+    scores = np.array([network.scores(w, np.array([0, len(w)]))[0] if h else 0.0 for w, h in zip(words, held, strict=True)])
     overall = best_threshold(scores[held], labels[held])
     spoken = np.array([x or "" for x in languages])
     own = {}
     for language in np.unique(spoken):
         rows = held & (spoken == language)
-        if min((labels[rows] > 0).sum(), (labels[rows] == 0).sum()) >= least // 4:
-            own[str(language)] = best_threshold(scores[rows], labels[rows])
+        known = min((labels[rows] > 0).sum(), (labels[rows] == 0).sum())
+        if known:
+            mixed = (known * _logit(best_threshold(scores[rows], labels[rows])) + prior * _logit(overall)) / (known + prior)
+            own[str(language)] = float(1 / (1 + np.exp(-mixed)))
     return ToxicityModel(network, overall, own)
 
 
