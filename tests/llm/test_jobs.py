@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chargeyard.llm.archives import read_archives, write_archives
 from chargeyard.llm.decontamination import BenchmarkIndex, drop_leaks, find_leaks, index_benchmark
@@ -109,6 +110,23 @@ def test_token_totals_follow_changes(spark, scratch_dir):
     expected = {("a", "en"): 2, ("b", "en"): 1, ("a", None): 2, (None, "en"): 1, (None, None): 1}
     assert change(2, moved, documents.where("doc_id = 8")) == expected
     assert change(2, moved, documents.where("doc_id = 8")) == expected
+    with pytest.raises(ValueError, match="committed"):
+        change(0, documents, nothing)
+
+
+def test_token_totals_equal_the_tokenizer_for_each_version(spark, scratch_dir):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    texts = {1: "One plain text.", 2: "Another, longer plain text!", None: "no id here", 3: ""}
+    documents = spark.createDataFrame([(i, text, "en", "a", None, None) for i, text in texts.items()], SCHEMA)
+    size = {i: len(tokenizer.encode(text, add_special_tokens=False).ids) for i, text in texts.items()}
+    nothing = documents.limit(0)
+    for batch, changed, deleted, version in (
+        (1, documents, nothing, "v"), (2, documents, nothing, "w"), (3, documents.where("doc_id is null"), nothing, "v"), (4, nothing, documents.where("doc_id = 2"), "v"),
+        (5, documents.where("doc_id = 2"), nothing, "w"),
+    ):
+        apply_changes(spark, scratch_dir, batch, changed, deleted, default_tokenizer(), version)
+    found = {r.tokenizer: (r.documents, r.tokens) for r in token_totals(spark, scratch_dir).collect()}
+    assert found == {"v": (3, sum(size.values()) - size[2]), "w": (4, sum(size.values()))}
 
 
 def test_archives_refer_to_the_first_equal_page(spark, scratch_dir):
