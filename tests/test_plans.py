@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from chargeyard.plans import keyed, stage
+import pytest
+
+from chargeyard.plans import documents, keyed, stage
 from chargeyard.plans.common import silver_rows, stage_rows, tables
 
 
@@ -31,3 +33,23 @@ def test_dense_numbering_has_no_single_partition_window_over_rows(spark, small_r
     plan = _plan(df)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
+
+
+def _broadcast_parts(plan: str) -> list[str]:
+    """The text of everything below each broadcast of a plan."""
+    lines, parts = plan.splitlines(), []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = line.index("BroadcastExchange")
+            below = lines[i + 1:]
+            end = next((n for n, other in enumerate(below) if len(other) - len(other.lstrip(" :+-")) <= depth), len(below))
+            parts.append("\n".join(below[:end]))
+    return parts
+
+
+@pytest.mark.parametrize("job", [
+    documents.combine_json_sections,
+])
+def test_charges_of_documents_are_never_broadcast(spark, small_root, job):
+    parts = _broadcast_parts(_plan(job(spark, small_root)))
+    assert not [part for part in parts if "Generate" in part]
