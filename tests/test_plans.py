@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chargeyard.plans import documents, keyed, stage
+from chargeyard.plans import analytics, documents, keyed, stage
 from chargeyard.plans.common import silver_rows, stage_rows, tables
 
 
@@ -49,6 +49,7 @@ def _broadcast_parts(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("job", [
     documents.combine_json_sections,
+    analytics.approx_procedure_rate_quantiles,
 ])
 def test_charges_of_documents_are_never_broadcast(spark, small_root, job):
     parts = _broadcast_parts(_plan(job(spark, small_root)))
