@@ -52,6 +52,7 @@ def _broadcast_parts(plan: str) -> list[str]:
     analytics.approx_procedure_rate_quantiles,
     analytics.payer_discounts,
     analytics.payer_rate_by_procedure,
+    analytics.cash_vs_negotiated_gap,
 ])
 def test_charges_of_documents_are_never_broadcast(spark, small_root, job):
     parts = _broadcast_parts(_plan(job(spark, small_root)))
