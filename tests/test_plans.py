@@ -57,3 +57,9 @@ def _broadcast_parts(plan: str) -> list[str]:
 def test_charges_of_documents_are_never_broadcast(spark, small_root, job):
     parts = _broadcast_parts(_plan(job(spark, small_root)))
     assert not [part for part in parts if "Generate" in part]
+
+
+def test_duplicates_are_removed_without_the_hospital_texts(spark, small_root):
+    plan = _plan(stage_rows(tables(spark, small_root)))
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "standard_charge_gross" in line]
+    assert keys and not [line for line in keys if "hospital_location" in line or "hospital_street" in line]
