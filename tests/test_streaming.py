@@ -91,3 +91,9 @@ def test_listed_folders_can_go(spark, small_root, scratch_dir):
     rows = cleaning.clean_current(silver_rows(t)).join(t.source_files.select("file_path", "received_at"), "file_path")
     want = warehouse.latest_per_key(rows).select(*warehouse.LATEST_COLUMNS)
     assert normalized(latest_charges_table(spark, state).select(*warehouse.LATEST_COLUMNS).collect()) == normalized(want.collect())
+
+
+def test_equal_rows_count_as_stored(spark):
+    columns = ", ".join(f"cast(null as {'timestamp' if c == 'received_at' else 'string'}) as {c}" for c in warehouse.LATEST_COLUMNS)
+    rows = spark.sql(f"select {columns}, folder from values ('batch=1'), (null), ('batch=0') as t(folder)")
+    assert [row.folder for row in warehouse.latest_per_key(rows, "folder").collect()] == [None]
