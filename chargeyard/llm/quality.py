@@ -2,7 +2,8 @@
 
 Each pair compares a text marked good with one marked bad. Logistic loss on the difference of their features gives
 one weight per feature, so a text's strength is a weighted sum. The cut between good and bad is a quantile of the
-strengths. Scoring is a narrow pass over whole texts in Arrow batches.
+strengths. All labelled texts take part: tasks learn from a share each, and the mean of their models is used. Scoring is a
+narrow pass over whole texts in Arrow batches.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeyard.llm.training import labelled_texts
+from chargeyard.llm.training import labelled_documents
 from chargeyard.llm.words import WordHasher, text_bytes, text_slices
 
 CUT_SCORE = 0.3
+FEATURES = 256 + 5
+TEXTS_PER_MODEL = 8192
+FOLDS = 4
 
 
 def text_features(texts: pa.Array, hasher: WordHasher) -> np.ndarray:
     """One row per text: the square roots of its byte shares, then length, word length, repeated words and lines."""
     data, bounds = text_bytes(texts)
     words, word_bounds = hasher(texts)
-    rows = np.zeros((len(texts), 256 + 5), np.float32)
+    rows = np.zeros((len(texts), FEATURES), np.float32)
     for i, (first, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
         if end == first:
             continue
@@ -44,64 +48,98 @@ def text_features(texts: pa.Array, hasher: WordHasher) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Feature scaling and weights, and the strength that separates good from bad texts with its spread."""
+    """One weight per feature, and the strength that separates good from bad texts."""
 
-    centre: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
     cut: float
-    spread: float
-
-    def strengths(self, features: np.ndarray) -> np.ndarray:
-        return ((features - self.centre) / self.scale) @ self.weights
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Strengths on a scale from 0 to 1 on which the cut lies at ``CUT_SCORE``."""
-        logit = (self.strengths(features).astype(np.float64) - self.cut) / self.spread
+        logit = features.astype(np.float64) @ self.weights - self.cut
         return 1 / (1 + np.exp(-np.clip(logit, -500, 500)) * (1 - CUT_SCORE) / CUT_SCORE)
 
 
-def fit_pairs(features: np.ndarray, labels: np.ndarray, steps: int = 1500, pairs: int = 512, rate: float = 0.02) -> QualityModel:
-    """Learn from random pairs of one good and one bad text; three quarters of the texts train, the rest sets the cut.
+def mean_model(models: list[QualityModel]) -> QualityModel:
+    """The model whose distance from the cut is the mean of the others'. Without any, all texts are equal."""
+    if not models:
+        return QualityModel(np.zeros(FEATURES), 0.0)
+    return QualityModel(np.mean([model.weights for model in models], 0), float(np.mean([model.cut for model in models])))
 
-    The cut is the quantile of all strengths with the lowest mean error of both classes. With texts of one class
-    only, all strengths are equal.
-    """
-    centre, scale = np.zeros(features.shape[1]), np.ones(features.shape[1])
-    if len(features):
-        centre, scale = features.mean(0), features.std(0) + 1e-3
-    scaled = ((features - centre) / scale).astype(np.float32)
-    weights = np.zeros(features.shape[1], np.float32)
-    held = np.arange(len(labels)) % 4 == 3
-    good, bad = (np.flatnonzero((labels == c) & ~held) for c in (1, 0))
-    if not len(good) or not len(bad):
-        return QualityModel(centre, scale, weights, 0.0, 1.0)
+
+def _pair_weights(scaled: np.ndarray, good: np.ndarray, bad: np.ndarray, steps: int, pairs: int, rate: float) -> np.ndarray:
+    """Weights by Adam over pairs. Each class is gone through in a random order, again and again, so every text takes part."""
     rng = np.random.default_rng(3)
+    good, bad = rng.permutation(good), rng.permutation(bad)
+    weights = np.zeros(scaled.shape[1], np.float32)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        difference = scaled[rng.choice(good, pairs)] - scaled[rng.choice(bad, pairs)]
+        places = np.arange((step - 1) * pairs, step * pairs)
+        # The better texts move on by one after each round, so that they meet other worse ones.
+        difference = scaled[good[(places + places // len(good)) % len(good)]] - scaled[bad[places % len(bad)]]
         lost = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
         grad = -(difference.T @ lost) / pairs + 1e-3 * weights
         first += 0.1 * (grad - first)
         second += 0.001 * (grad * grad - second)
         pace = rate * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         weights -= (pace * first / (np.sqrt(second) + 1e-8)).astype(np.float32)
-    strengths = scaled @ weights
-    some = held if len(np.unique(labels[held])) == 2 else np.ones(len(labels), bool)
-    quantiles = np.quantile(strengths[some], np.linspace(0, 1, 513))
-    lost_good = np.searchsorted(np.sort(strengths[some & (labels == 1)]), quantiles) / (labels[some] == 1).sum()
-    kept_bad = 1 - np.searchsorted(np.sort(strengths[some & (labels == 0)]), quantiles) / (labels[some] == 0).sum()
+    return weights
+
+
+def _best_cut(strengths: np.ndarray, labels: np.ndarray) -> float:
+    """The quantile of the strengths with the lowest mean error of both classes."""
+    quantiles = np.quantile(strengths, np.linspace(0, 1, 513))
+    lost_good = np.searchsorted(np.sort(strengths[labels == 1]), quantiles) / (labels == 1).sum()
+    kept_bad = 1 - np.searchsorted(np.sort(strengths[labels == 0]), quantiles) / (labels == 0).sum()
     error = lost_good + kept_bad
     best = np.flatnonzero(error <= error.min() + 1e-12)
-    return QualityModel(centre, scale, weights, float(quantiles[best[len(best) // 2]]), 1.0)
+    return float(quantiles[best[len(best) // 2]])
+
 
+def fit_pairs(features: np.ndarray, labels: np.ndarray, steps: int = 1500, pairs: int = 512, rate: float = 0.02) -> QualityModel | None:
+    """Learn from pairs of one good and one bad text; none for texts of one class.
 
-def train_quality(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> QualityModel:
-    """Fit on at most ``per_class`` labelled documents of each class, chosen by a hash of their id."""
-    texts, marks, _ = labelled_texts(documents, labels, "quality", per_class)
-    hasher = WordHasher()
-    parts = [text_features(part, hasher) for _, part in text_slices(texts)]
-    return fit_pairs(np.concatenate(parts) if parts else np.zeros((0, 261), np.float32), marks)
+    The result is the mean of ``FOLDS`` models. Each text sets the cut of one of them and trains the others.
+    """
+    if len(np.unique(labels)) < 2:
+        return None
+    centre, scale = features.mean(0, dtype=np.float64), features.std(0, dtype=np.float64) + 1e-3
+    scaled, models = ((features - centre) / scale).astype(np.float32), []
+    for fold in range(FOLDS):
+        held = np.arange(len(labels)) % FOLDS == fold
+        good, bad = (np.flatnonzero((labels == c) & ~held) for c in (1, 0))
+        if len(good) and len(bad):
+            weights = _pair_weights(scaled, good, bad, steps, pairs, rate)
+            some = held if len(np.unique(labels[held])) == 2 else np.ones(len(labels), bool)
+            cut = _best_cut(scaled[some] @ weights, labels[some])
+            models.append(QualityModel(weights / scale, cut + float(centre @ (weights / scale))))
+    return mean_model(models)
+
+
+def train_quality(documents: DataFrame, labels: DataFrame, texts_per_model: int = TEXTS_PER_MODEL) -> QualityModel:
+    """Learn from every labelled document that is not held out.
+
+    Documents are dealt by a hash of their id into shares of about ``texts_per_model``. Each share gives a model, and their
+    mean is the result, so no task and no driver holds more than one share's features.
+    """
+    known = labelled_documents(documents, labels, "quality")
+    shares = max(1, round(labels.where(F.col("quality").isNotNull()).count() / texts_per_model))
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for first, part in text_slices(batch.column(1)):
+                rows = pa.array([row.tobytes() for row in text_features(part, hasher)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(first, len(part)) for i in (0, 2)), rows], ["doc_id", "mark", "features"])
+
+    def fitted(share: pa.Table) -> pa.Table:
+        share = share.sort_by([("doc_id", "ascending"), ("features", "ascending")])
+        features = np.frombuffer(b"".join(share["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
+        model = fit_pairs(features, share["mark"].to_numpy())
+        return pa.table({"weights": pa.array([model.weights.tobytes()] if model else [], pa.binary()), "cut": pa.array([model.cut] if model else [], pa.float64())})
+
+    rows = known.mapInArrow(described, "doc_id long, mark int, features binary")
+    models = rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share")).applyInArrow(fitted, "weights binary, cut double").collect()
+    return mean_model([QualityModel(np.frombuffer(row.weights), row.cut) for row in sorted(models)])
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -205,6 +205,16 @@ def test_latent_space_finds_a_paraphrase_that_plain_vectors_miss(spark):
     assert 1500 not in {r.doc_id for r in find_leaks(documents, plain_only, least_overlap=0.55).collect()}
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Made-up texts: only the last thousand bad ones, in the order of their hashed ids, hold number signs.
+    documents = spark.range(12_000).selectExpr("id as doc_id", "id % 2 as quality", "row_number() over (partition by id % 2 order by xxhash64(id)) as place")
+    documents = documents.selectExpr("doc_id", "quality", "concat('some text', if(quality = 0 and place > 5000, ' ####', if(quality = 0, ' x', ''))) as text")
+    model = train_quality(documents, documents.select("doc_id", "quality"), texts_per_model=3000)
+    asked = spark.createDataFrame([(1, "some text"), (2, "some text ####")], "doc_id long, text string")
+    good, bad = (row.score for row in score_quality(asked, model).orderBy("doc_id").collect())
+    assert good >= 0.3 > bad
+
+
 def test_scores_cover_every_document(spark):
     documents = _documents(spark)
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 9)], LABELS)
