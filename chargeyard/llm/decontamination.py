@@ -34,9 +34,9 @@ ITEMS_PER_TASK = 4096
 WORDS_AT_ONCE = 1 << 12
 LEAST_WEIGHT = 1.0
 PASSAGE = 32
-SAMPLE = 1 << 14
 RANK = 48
 SVD_TASKS = 4
+PASSAGES_PER_TASK = 1 << 19
 SUM_PARTS = 64
 WORD_BITS = 256
 COPIED_SHARE = 0.5
@@ -61,18 +61,17 @@ def _passages(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, mixed(np.add.reduceat(hashes, starts)) if len(starts) else hashes
 
 
-def survey_passages(documents: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """Inverse document frequency of every word bucket over the corpus' passages, and a sample of ``SAMPLE`` passages.
+def survey_passages(documents: DataFrame) -> tuple[np.ndarray, DataFrame, int]:
+    """Inverse document frequency of every word bucket over the corpus' passages, all distinct passages and their estimated number.
 
     Each distinct passage counts once, however often it is copied. Passages are counted by probabilistic bitmaps of fixed
-    size, which tasks combine with OR. Every weight is at least ``LEAST_WEIGHT``. The sample holds the passages with the
-    smallest content hashes, as ``hash`` and ``buckets``.
+    size, which tasks combine with OR. Every weight is at least ``LEAST_WEIGHT``. The passages' column ``words`` holds their
+    word buckets, two bytes for each.
     """
     rows = (1 << BUCKET_BITS) + 1
 
     def surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, bitmaps, sample = _hasher(), np.zeros(rows * len(BITMAPS), np.uint64), {}
-        limit = np.uint64((1 << 64) - 1)
+        hasher, bitmaps = _hasher(), np.zeros(rows * len(BITMAPS), np.uint64)
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
                 hashes, bounds = hasher(part)
@@ -84,21 +83,17 @@ def survey_passages(documents: DataFrame) -> tuple[np.ndarray, DataFrame]:
                 owner = np.repeat(np.arange(len(starts)), ends - starts)
                 np.bitwise_or.at(bitmaps, buckets * len(BITMAPS) + group[owner], bit[owner])
                 np.bitwise_or.at(bitmaps, (rows - 1) * len(BITMAPS) + group, bit)
-                for i in np.flatnonzero(contents <= limit).tolist():
-                    if len(sample) >= 2 * SAMPLE:
-                        sample = {key: sample[key] for key in sorted(sample)[:SAMPLE]}
-                        limit = np.uint64(max(sample))
-                    sample.setdefault(int(contents[i]), buckets[starts[i]: ends[i]].astype(np.int32))
+                offsets = (2 * np.append(starts, len(hashes))).astype(np.int32)
+                words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(buckets.astype(np.uint16))])
+                missing = [pa.nulls(len(starts), pa.int64())] * (len(BITMAPS) - 1)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(starts), pa.int64()), pa.array(contents.view(np.int64)), *missing, words], names)
         counts = bitmaps.view(np.int64).reshape(-1, len(BITMAPS))
         used = np.flatnonzero(counts.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(column) for column in np.ascontiguousarray(counts[used].T)), pa.nulls(len(used), pa.list_(pa.int32()))], names)
-        kept = sorted(sample)[:SAMPLE]
-        missing = [pa.nulls(len(kept), pa.int64())] * (len(BITMAPS) - 1)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(kept), pa.int64()), pa.array(np.array(kept, np.uint64).view(np.int64)), *missing, pa.array([sample[key] for key in kept], pa.list_(pa.int32()))], names)
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(column) for column in np.ascontiguousarray(counts[used].T)), pa.nulls(len(used), pa.binary())], names)
 
-    names = ["bucket", *BITMAPS, "buckets"]
+    names = ["bucket", *BITMAPS, "words"]
     folder = new_run_dir(documents.sparkSession, "passages")
-    documents.select(F.col("text").cast("string")).mapInArrow(surveyed, ", ".join([*(f"{name} long" for name in names[:-1]), "buckets array<int>"])).write.parquet(folder)
+    documents.select(F.col("text").cast("string")).mapInArrow(surveyed, ", ".join([*(f"{name} long" for name in names[:-1]), "words binary"])).write.parquet(folder)
     stored = documents.sparkSession.read.parquet(folder)
     found = stored.where("bucket is not null").groupBy("bucket").agg(*(F.bit_or(name).alias(name) for name in BITMAPS)).toArrow()
     bitmaps = np.zeros((rows, len(BITMAPS)), np.uint64)
@@ -106,21 +101,21 @@ def survey_passages(documents: DataFrame) -> tuple[np.ndarray, DataFrame]:
     filled = np.bitwise_count((~bitmaps & (bitmaps + np.uint64(1))) - np.uint64(1)).mean(1)
     passages = len(BITMAPS) / 0.77351 * (2.0 ** filled - 2.0 ** (-1.75 * filled))
     weights = np.maximum(np.log((passages[-1] + 1) / (passages[:-1] + 1)), LEAST_WEIGHT).astype(np.float32)
-    sample = stored.where("bucket is null").select(F.col(BITMAPS[0]).alias("hash"), "buckets").dropDuplicates(["hash"])
-    return weights, sample.orderBy(F.shiftrightunsigned("hash", 1)).limit(SAMPLE)
+    distinct = stored.where("bucket is null").select(F.col(BITMAPS[0]).alias("hash"), "words").dropDuplicates(["hash"])
+    return weights, distinct.select("words"), int(passages[-1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def latent_space(sample: DataFrame, weights: np.ndarray) -> np.ndarray:
+def latent_space(passages: DataFrame, weights: np.ndarray, tasks: int = SVD_TASKS) -> np.ndarray:
     """Latent coordinates of every word bucket, by a distributed randomised singular value decomposition.
 
-    The matrix has a row of weighted words for each sampled passage. Tasks multiply their rows, and the transpose again, with
-    the same random directions and send the sums. The driver decomposes the small product. Coordinates are divided by the
-    singular values, so that what most passages share, such as their language, does not decide, and every word's are as long
-    as its weight.
+    The matrix has a row of weighted words for each of the ``passages``. Up to ``tasks`` tasks multiply their rows, and the
+    transpose again, with the same random directions and send the sums. The driver decomposes the small product. Coordinates
+    are divided by the singular values, so that what most passages share, such as their language, does not decide, and every
+    word's are as long as its weight.
     """
     directions = RANK + 8
 
@@ -128,16 +123,16 @@ def latent_space(sample: DataFrame, weights: np.ndarray) -> np.ndarray:
         random = np.random.default_rng(7).standard_normal((1 << BUCKET_BITS, directions), np.float32)
         sums = np.zeros_like(random)
         for batch in batches:
-            lists = batch.column(0)
-            if not len(lists):
-                continue
-            words, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            norms = np.sqrt(np.bincount(owner, weights[words] ** 2, len(sizes)))
-            values = (weights[words] / norms[owner]).astype(np.float32)
-            sketch = np.add.reduceat(random[words] * values[:, None], np.cumsum(sizes) - sizes)
-            for k in range(directions):
-                sums[:, k] += np.bincount(words, values * sketch[owner, k], len(sums)).astype(np.float32)
+            for first in range(0, len(batch), WORDS_AT_ONCE):
+                texts = batch.column(0).slice(first, WORDS_AT_ONCE).to_pylist()
+                words, sizes = np.frombuffer(b"".join(texts), np.uint16), np.array([len(text) // 2 for text in texts])
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                norms = np.sqrt(np.bincount(owner, weights[words] ** 2, len(sizes)))
+                values = (weights[words] / norms[owner]).astype(np.float32)
+                sketch = np.add.reduceat(random[words] * values[:, None], np.cumsum(sizes) - sizes)
+                order = np.argsort(words, kind="stable")
+                found, places = np.unique(words[order], return_index=True)
+                sums[found] += np.add.reduceat(sketch[owner[order]] * values[order, None], places)
         parts = np.split(sums, SUM_PARTS)
         yield pa.RecordBatch.from_arrays([pa.array(range(SUM_PARTS), pa.int32()), pa.array([part.tobytes() for part in parts], pa.binary())], ["part", "sums"])
 
@@ -148,8 +143,10 @@ def latent_space(sample: DataFrame, weights: np.ndarray) -> np.ndarray:
                 totals[part] = totals.get(part, 0) + np.frombuffer(sums, np.float32)
         yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([total.tobytes() for total in totals.values()], pa.binary())], ["part", "sums"])
 
-    rows = sample.select("buckets").repartition(SVD_TASKS).mapInArrow(multiplied, "part int, sums binary")
+    rows = passages.select("words").coalesce(tasks).mapInArrow(multiplied, "part int, sums binary")
     rows = rows.repartition(SVD_TASKS, "part").mapInArrow(added, "part int, sums binary").collect()
+    if not rows:
+        return np.zeros((1 << BUCKET_BITS, 1), np.float32)
     product = np.concatenate([np.frombuffer(row.sums, np.float32) for row in sorted(rows)]).reshape(-1, directions).astype(np.float64)
     random = np.random.default_rng(7).standard_normal((1 << BUCKET_BITS, directions), np.float32)
     core = random.T @ product
@@ -227,8 +224,9 @@ def index_benchmark(documents: DataFrame, benchmark: DataFrame) -> BenchmarkInde
     Tasks build the blocks and the search reads them one by one, so a benchmark of any size needs the memory of one
     block. Items without an id or without words are left out. Items longer than a window have several passages.
     """
-    weights, sample = survey_passages(documents)
-    space, folder = latent_space(sample, weights), new_run_dir(documents.sparkSession, "benchmark")
+    weights, passages, count = survey_passages(documents)
+    space = latent_space(passages, weights, max(SVD_TASKS, count // PASSAGES_PER_TASK))
+    folder = new_run_dir(documents.sparkSession, "benchmark")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chargeyard.llm.archives import read_archives, write_archives
-from chargeyard.llm.decontamination import BenchmarkIndex, drop_leaks, find_leaks, index_benchmark
+from chargeyard.llm.decontamination import BenchmarkIndex, drop_leaks, find_leaks, index_benchmark, survey_passages
 from chargeyard.llm.encoding import default_tokenizer
 from chargeyard.llm.mixing import choose_copies, mix, source_targets, text_sizes
 from chargeyard.llm.personal_data import personal_data
@@ -205,6 +205,11 @@ def test_latent_space_finds_a_paraphrase_that_plain_vectors_miss(spark):
     assert 1500 not in {r.doc_id for r in find_leaks(documents, plain_only, least_overlap=0.55).collect()}
 
 
+def test_every_distinct_passage_shapes_the_latent_space(spark):
+    documents = spark.range(40_000).selectExpr("id as doc_id", "concat('w', id % 20000) as text")
+    assert survey_passages(documents)[1].count() == 20_000
+
+
 def test_quality_learns_from_every_labelled_document(spark):
     # Made-up texts: only the last thousand bad ones, in the order of their hashed ids, hold number signs.
     documents = spark.range(12_000).selectExpr("id as doc_id", "id % 2 as quality", "row_number() over (partition by id % 2 order by xxhash64(id)) as place")
