@@ -109,6 +109,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _weighted_sums(table: np.ndarray, rows: np.ndarray, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each run of ``rows``, which begin at ``starts``, the sum of these rows of ``table`` times their ``values``.
+
+    Runs of one length are summed by one batched matrix product.
+    """
+    sizes = np.diff(np.append(starts, len(rows)))
+    sums, by_size = np.empty((len(starts), table.shape[1]), np.float32), np.argsort(sizes, kind="stable")
+    for runs in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1):
+        places = starts[runs, None] + np.arange(sizes[runs[0]])
+        sums[runs] = np.matmul(values[places][:, None], table[rows[places]])[:, 0]
+    return sums
+
+
 def latent_space(passages: DataFrame, weights: np.ndarray, tasks: int = SVD_TASKS) -> np.ndarray:
     """Latent coordinates of every word bucket, by a distributed randomised singular value decomposition.
 
@@ -129,10 +142,10 @@ def latent_space(passages: DataFrame, weights: np.ndarray, tasks: int = SVD_TASK
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 norms = np.sqrt(np.bincount(owner, weights[words] ** 2, len(sizes)))
                 values = (weights[words] / norms[owner]).astype(np.float32)
-                sketch = np.add.reduceat(random[words] * values[:, None], np.cumsum(sizes) - sizes)
+                sketch = _weighted_sums(random, words, values, np.cumsum(sizes) - sizes)
                 order = np.argsort(words, kind="stable")
                 found, places = np.unique(words[order], return_index=True)
-                sums[found] += np.add.reduceat(sketch[owner[order]] * values[order, None], places)
+                sums[found] += _weighted_sums(sketch, owner[order], values[order], places)
         parts = np.split(sums, SUM_PARTS)
         yield pa.RecordBatch.from_arrays([pa.array(range(SUM_PARTS), pa.int32()), pa.array([part.tobytes() for part in parts], pa.binary())], ["part", "sums"])
 
