@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeyard.llm.training import labelled_documents
+from chargeyard.llm.training import held_out, labelled_ids
 from chargeyard.llm.words import WordHasher, text_bytes, text_slices
 
 CUT_SCORE = 0.3
@@ -115,21 +115,30 @@ def fit_pairs(features: np.ndarray, labels: np.ndarray, steps: int = 1500, pairs
     return mean_model(models)
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, texts_per_model: int = TEXTS_PER_MODEL) -> QualityModel:
-    """Learn from every labelled document that is not held out.
+def labelled_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``features`` and 0/1 ``mark`` of every labelled document that is not held out.
 
-    Documents are dealt by a hash of their id into shares of about ``texts_per_model``. Each share gives a model, and their
-    mean is the result, so no task and no driver holds more than one share's features.
+    Texts become features before they meet their labels, so that only the much shorter features are ever shuffled.
     """
-    known = labelled_documents(documents, labels, "quality")
-    shares = max(1, round(labels.where(F.col("quality").isNotNull()).count() / texts_per_model))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for first, part in text_slices(batch.column(1)):
                 rows = pa.array([row.tobytes() for row in text_features(part, hasher)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(first, len(part)) for i in (0, 2)), rows], ["doc_id", "mark", "features"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), rows], ["doc_id", "features"])
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).where(~held_out(F.col("doc_id")))
+    return texts.mapInArrow(described, "doc_id long, features binary").join(labelled_ids(labels, "quality"), "doc_id")
+
+
+def train_quality(documents: DataFrame, labels: DataFrame, texts_per_model: int = TEXTS_PER_MODEL) -> QualityModel:
+    """Learn from every labelled document that is not held out.
+
+    Documents are dealt by a hash of their id into shares of about ``texts_per_model``. Each share gives a model, and their
+    mean is the result, so no task and no driver holds more than one share's features.
+    """
+    shares = max(1, round(labels.where(F.col("quality").isNotNull()).count() / texts_per_model))
 
     def fitted(share: pa.Table) -> pa.Table:
         share = share.sort_by([("doc_id", "ascending"), ("features", "ascending")])
@@ -137,7 +146,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, texts_per_model: int
         model = fit_pairs(features, share["mark"].to_numpy())
         return pa.table({"weights": pa.array([model.weights.tobytes()] if model else [], pa.binary()), "cut": pa.array([model.cut] if model else [], pa.float64())})
 
-    rows = known.mapInArrow(described, "doc_id long, mark int, features binary")
+    rows = labelled_features(documents, labels)
     models = rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share")).applyInArrow(fitted, "weights binary, cut double").collect()
     return mean_model([QualityModel(np.frombuffer(row.weights), row.cut) for row in sorted(models)])
 

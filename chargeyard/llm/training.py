@@ -13,11 +13,10 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and 0/1 ``mark`` of every labelled document, never of held-out ones."""
+def labelled_ids(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and 0/1 ``mark`` of every labelled document, never of held-out ones."""
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("mark"))
-    known = known.where(~held_out(F.col("doc_id")) & F.col("mark").isin(0, 1))
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).join(known, "doc_id").select("doc_id", "text", "mark")
+    return known.where(~held_out(F.col("doc_id")) & F.col("mark").isin(0, 1))
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[pa.Array, np.ndarray, list]:

@@ -15,7 +15,7 @@ from chargeyard.llm.decontamination import BenchmarkIndex, drop_leaks, find_leak
 from chargeyard.llm.encoding import default_tokenizer
 from chargeyard.llm.mixing import choose_copies, mix, source_targets, text_sizes
 from chargeyard.llm.personal_data import personal_data
-from chargeyard.llm.quality import score_quality, train_quality
+from chargeyard.llm.quality import labelled_features, score_quality, train_quality
 from chargeyard.llm.similarity import drop_near_duplicates, similar_documents
 from chargeyard.llm.token_counts import apply_changes, token_totals
 from chargeyard.llm.token_files import read_token_files, write_token_files
@@ -220,6 +220,14 @@ def test_quality_learns_from_every_labelled_document(spark):
     assert good >= 0.3 > bad
 
 
+def test_quality_features_meet_labels_without_texts(spark):
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 9)], LABELS)
+    rows = labelled_features(_documents(spark), labels)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow"), "texts are described below the join, not above it"
+    assert sorted(rows.columns) == ["doc_id", "features", "mark"]
+
+
 def test_scores_cover_every_document(spark):
     documents = _documents(spark)
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 9)], LABELS)
