@@ -54,6 +54,15 @@ def test_star_reload_adds_nothing_and_ids_stay(spark, scratch_dir):
     assert after["dim_procedure_code"].filter(F.col("description").isNull()).count() == 1
 
 
+def test_one_shuffle_finds_and_orders_new_facts(spark):
+    stored = spark.createDataFrame([(1, None), (2, 1.0)], "place_id long, price double")
+    incoming = spark.createDataFrame([(2, 2.0), (1, None), (2, 2.0), (None, 1.0)], "place_id long, price double")
+    fresh = warehouse.facts_not_stored(incoming, stored, ["place_id", "price"], ranged=1)
+    ordered = fresh.orderBy("place_id", "price")
+    assert ordered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert list(map(tuple, ordered.collect())) == [(None, 1.0), (2, 2.0)]
+
+
 def test_star_rebuild_equals_distinct_input(spark, small_root):
     rows = materialized_stage(spark, tables(spark, small_root)).drop("received_at")
     store = TableStore(spark, f"{spark.conf.get('spark.checkpoint.dir')}/star-rebuild-test")
