@@ -97,6 +97,14 @@ def test_sparse_ids_unique_and_fixed(spark):
     assert first == sorted(r["row_id"] for r in ids.collect())
 
 
+def test_hardly_repeated_keys_are_sorted_after_the_shuffle(spark):
+    rows = spark.createDataFrame([("a", 2.0), ("a", 1.0), (None, None), (None, 3.0)], "key string, price double")
+    first = keys.keep_first(rows, ["key"], ["price"], seldom_repeated=True)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort ") < plan.index("Exchange"), "tasks sort all their input first"
+    assert {tuple(r) for r in first.collect()} == {("a", 1.0), (None, 3.0)}
+
+
 def test_keep_first_orders_nulls_last(spark):
     df = spark.createDataFrame(
         [("k", None, "a"), ("k", 2.0, "b"), ("k", 1.0, "c"), (None, None, "d"), (None, 3.0, "e")],
