@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from chargeyard.operators import keys, warehouse
 from chargeyard.operators.warehouse import TableStore
-from chargeyard.plans.common import materialized_stage, split_batches, tables
+from chargeyard.plans.common import materialized_stage, split_batches, stage_rows, tables
 from chargeyard.schemas import PRICE_COLUMNS, SILVER, ADDRESS_PARTS
 from tests.support import normalized
 
@@ -63,6 +65,11 @@ def test_one_shuffle_finds_and_orders_new_facts(spark):
     assert list(map(tuple, ordered.collect())) == [(None, 1.0), (2, 2.0)]
 
 
+def test_charges_of_one_procedure_stay_together(spark, small_root):
+    plan = stage_rows(tables(spark, small_root))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(file_path#\d+, cpt_code#\d+, description#\d+, \d+\)", plan)
+
+
 def test_star_rebuild_equals_distinct_input(spark, small_root):
     rows = materialized_stage(spark, tables(spark, small_root)).drop("received_at")
     store = TableStore(spark, f"{spark.conf.get('spark.checkpoint.dir')}/star-rebuild-test")
