@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from chargeyard.operators import keys, warehouse
+from chargeyard.operators import analytics, history, keys, warehouse
 from chargeyard.operators.warehouse import TableStore
 from chargeyard.plans.common import materialized_stage, split_batches, stage_rows, tables
 from chargeyard.schemas import PRICE_COLUMNS, SILVER, ADDRESS_PARTS
@@ -168,3 +168,21 @@ def test_unfinished_table_is_an_error_not_a_first_load(spark, scratch_dir):
         f.write("partial")
     with pytest.raises(RuntimeError):
         TableStore(spark, scratch_dir).read("dim_plan")
+
+
+def _shuffles(df, column="") -> int:
+    """How often a plan shuffles rows, or those by ``column``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len([line for line in plan.splitlines() if re.search(r"(?<!Broadcast)Exchange (hash|range)partitioning", line) and column in line])
+
+
+def _arrived(spark):
+    rows = _charges(spark, [
+        ("H1", "100", "x", "inpatient", "Aetna", "PPO", 10.0, 5.0), ("H1", "100", "x", "inpatient", "Aetna", "PPO", 10.0, 4.0),
+        (None, "100", None, "inpatient", None, None, None, None),
+    ])
+    return rows.withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
+
+
+def test_price_changes_shuffle_charges_once(spark):
+    assert _shuffles(analytics.price_changes(_arrived(spark)), "cpt_code") == 1
