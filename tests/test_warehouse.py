@@ -186,3 +186,17 @@ def _arrived(spark):
 
 def test_price_changes_shuffle_charges_once(spark):
     assert _shuffles(analytics.price_changes(_arrived(spark)), "cpt_code") == 1
+
+
+def test_merge_shuffles_stored_rows_once_for_each_result(spark):
+    stored = spark.createDataFrame([(1, None, 1.0), (2, "a", 2.0), (3, "b", 3.0)], "id long, key string, price double")
+    batch = spark.createDataFrame([(None, None), ("a", 5.0), ("c", 6.0)], "key string, price double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles(keys.new_rows(batch, stored, ["key"])) == 2
+        merged = warehouse.merge_upsert(stored, batch, ["key"], "id")
+        assert _shuffles(merged, "key") == 2
+        assert {tuple(r) for r in merged.collect()} == {(1, None, None), (2, "a", 5.0), (3, "b", 3.0), (4, "c", 6.0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
