@@ -188,6 +188,13 @@ def test_price_changes_shuffle_charges_once(spark):
     assert _shuffles(analytics.price_changes(_arrived(spark)), "cpt_code") == 1
 
 
+def test_survivors_are_chosen_and_numbered_in_order_with_one_shuffle(spark):
+    rows = spark.createDataFrame([("b", 2.0), ("a", 1.0), (None, None), ("b", 3.0)], "key string, price double")
+    ordered = keys.keep_first(rows, ["key"], ["price"], seldom_repeated=True).orderBy(F.asc_nulls_first("key"))
+    assert _shuffles(ordered) == 1
+    assert list(map(tuple, ordered.collect())) == [(None, None), ("a", 1.0), ("b", 2.0)]
+
+
 def test_merge_shuffles_stored_rows_once_for_each_result(spark):
     stored = spark.createDataFrame([(1, None, 1.0), (2, "a", 2.0), (3, "b", 3.0)], "id long, key string, price double")
     batch = spark.createDataFrame([(None, None), ("a", 5.0), ("c", 6.0)], "key string, price double")
