@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from chargeyard.runtime import is_complete, list_versions
 
 MOST_PARTS = 8
+PLACE = ["bucket", "share"]
+SHARES = 8
 
 
 class BucketedTable:
@@ -69,8 +71,19 @@ class BucketedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def write(self, rows: DataFrame, replaced: Collection[int] = (), note: dict | None = None) -> None:
-        """Add ``rows``, in place of everything in the ``replaced`` buckets. Buckets of many parts are written anew too."""
+    def gather(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Shuffle ``rows`` by bucket and, within it, by one of a few shares that the columns ``by`` decide.
+
+        The columns ``PLACE`` are added. Groupings by them, the table's keys and ``by`` need no other shuffle, nor does writing
+        the result, and a bucket that holds most rows is still spread over several tasks.
+        """
+        return rows.withColumns({"bucket": self.bucket(), "share": F.pmod(F.hash(*by), F.lit(SHARES))}).repartition(*PLACE)
+
+    def write(self, rows: DataFrame, replaced: Collection[int] = (), note: dict | None = None, gathered: bool = False) -> None:
+        """Add ``rows``, in place of everything in the ``replaced`` buckets. Buckets of many parts are written anew too.
+
+        Rows that :meth:`gather` brought together are written as they lie (``gathered``), others are shuffled by bucket first.
+        """
         crowded = {bucket for bucket, parts in Counter(p["bucket"] for p in self.parts).items() if parts >= MOST_PARTS} - set(replaced)
         schema = self.schema or rows.schema
         rows = rows.select(*schema.names)
@@ -78,7 +91,10 @@ class BucketedTable:
             rows = rows.unionByName(self.read(crowded))
         load = f"l{uuid.uuid4().hex}"
         path = f"{self.root}/loads/load={load}"
-        rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        placed = rows.withColumn("bucket", self.bucket())
+        if crowded or not gathered:
+            placed = placed.hint("rebalance", "bucket")
+        placed.write.partitionBy("bucket").parquet(path)
         last = F.max(self.id_col) if self.id_col else F.lit(0)
         stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
         found = stored.groupBy("bucket").agg(last.alias("last")).collect()

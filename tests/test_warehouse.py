@@ -10,6 +10,7 @@ from chargeyard.operators import analytics, history, keys, warehouse
 from chargeyard.operators.warehouse import TableStore
 from chargeyard.plans.common import materialized_stage, split_batches, stage_rows, tables
 from chargeyard.schemas import PRICE_COLUMNS, SILVER, ADDRESS_PARTS
+from chargeyard.sinks.buckets import PLACE, BucketedTable
 from tests.support import normalized
 
 STAGE_COLS = [*SILVER, *ADDRESS_PARTS]
@@ -188,6 +189,15 @@ def test_price_changes_shuffle_charges_once(spark):
     assert _shuffles(analytics.price_changes(_arrived(spark)), "cpt_code") == 1
 
 
+def test_latest_charges_are_chosen_and_stored_with_one_shuffle(spark, scratch_dir):
+    table = BucketedTable(spark, scratch_dir, ["hospital_name"])
+    latest = warehouse.latest_per_key(table.gather(_arrived(spark), ["cpt_code"]), within=PLACE)
+    assert _shuffles(latest) == 1
+    table.write(latest, gathered=True)
+    stored = {(r.hospital_name, r.standard_charge_negotiated_dollar) for r in BucketedTable(spark, scratch_dir).read().collect()}
+    assert stored == {("H1", 4.0), (None, None)}
+
+
 def test_survivors_are_chosen_and_numbered_in_order_with_one_shuffle(spark):
     rows = spark.createDataFrame([("b", 2.0), ("a", 1.0), (None, None), ("b", 3.0)], "key string, price double")
     ordered = keys.keep_first(rows, ["key"], ["price"], seldom_repeated=True).orderBy(F.asc_nulls_first("key"))
