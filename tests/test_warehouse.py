@@ -198,6 +198,17 @@ def test_latest_charges_are_chosen_and_stored_with_one_shuffle(spark, scratch_di
     assert stored == {("H1", 4.0), (None, None)}
 
 
+def test_price_history_shuffles_rates_once(spark, scratch_dir):
+    table = BucketedTable(spark, scratch_dir, ["hospital_name"])
+    listed = history.listed_rates(_arrived(spark))
+    rates = history.file_rates(table.gather(listed, ["cpt_code"]))
+    assert _shuffles(rates) == 1
+    table.write(rates, gathered=True)
+    periods = history.price_history(table.read(), table)
+    assert _shuffles(periods, "share") == 1 and _shuffles(periods, "cpt_code") == 0
+    assert {(r.hospital_name, r.rate, r.n_files) for r in periods.collect()} == {("H1", 4.0, 1), (None, None, 1)}
+
+
 def test_survivors_are_chosen_and_numbered_in_order_with_one_shuffle(spark):
     rows = spark.createDataFrame([("b", 2.0), ("a", 1.0), (None, None), ("b", 3.0)], "key string, price double")
     ordered = keys.keep_first(rows, ["key"], ["price"], seldom_repeated=True).orderBy(F.asc_nulls_first("key"))
