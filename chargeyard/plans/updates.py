@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chargeyard.operators.kept_summaries import update_summaries
 from chargeyard.operators.runs import LEDGER, load_star_run
 from chargeyard.operators.warehouse import SNOWFLAKE_MEASURES, TableStore, load_snowflake, read_snowflake
-from chargeyard.plans.common import stage_rows, tables, with_received_at
+from chargeyard.plans.common import SIDE_BY_SIDE, stage_rows, tables, with_received_at
 from chargeyard.runtime import new_run_dir
 
 # Files received from one of these instants on belong to the next update run.
@@ -22,7 +22,7 @@ def _staged_runs(spark: SparkSession, root: str, run: F.Column) -> DataFrame:
     t = tables(spark, root)
     path = new_run_dir(spark, "stage_runs")
     rows = with_received_at(stage_rows(t), t).where("received_at is not null")
-    rows.withColumn("run", run).drop("received_at").write.partitionBy("run").parquet(path)
+    rows.withColumn("run", run).drop("received_at").sortWithinPartitions("run", *SIDE_BY_SIDE).write.partitionBy("run").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -228,3 +228,10 @@ def test_merge_shuffles_stored_rows_once_for_each_result(spark):
         assert {tuple(r) for r in merged.collect()} == {(1, None, None), (2, "a", 5.0), (3, "b", 3.0), (4, "c", 6.0)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_stored_stage_keeps_charges_of_one_procedure_side_by_side(spark, small_root):
+    stage = materialized_stage(spark, tables(spark, small_root))
+    lying = stage.select(F.input_file_name(), "file_path", "cpt_code", "description").collect()
+    steps = [row for i, row in enumerate(lying) if i == 0 or row != lying[i - 1]]
+    assert len(steps) == len(set(steps)) < len(lying)
